@@ -56,6 +56,8 @@ def _norm(v):
         return str(list(v.tolist() if hasattr(v, "tolist") else v))
     if isinstance(v, int) and not isinstance(v, bool):
         return int(v)
+    if getattr(v, "tzinfo", None) is not None:
+        v = pd.Timestamp(v).tz_convert("UTC").tz_localize(None)
     if hasattr(v, "isoformat") and not isinstance(v, str):
         return str(v)[:10] if len(str(v)) >= 10 and str(v)[10:].strip("0: ") == "" else str(v)
     return v
