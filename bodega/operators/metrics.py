@@ -39,7 +39,9 @@ def outlet_activity(pos: DataFrame, group: str = "region", date_col: str = "acti
     active = seen.groupBy(group, date_col).agg(F.count(F.lit(1)).alias("active_pos"))
     first = (seen.groupBy(group, outlet).agg(F.min(date_col).alias(date_col))
                  .groupBy(group, date_col).agg(F.count(F.lit(1)).alias("new_pos")))
-    return (active.join(first, [group, date_col], "left")
+    first = first.select(F.col(group).alias("_g"), F.col(date_col).alias("_d"), "new_pos")
+    cond = F.col(group).eqNullSafe(F.col("_g")) & (F.col(date_col) == F.col("_d"))
+    return (active.join(first, cond, "left")
                   .select(group, date_col, F.col("active_pos").cast("long"),
                           F.coalesce(F.col("new_pos"), F.lit(0)).cast("long").alias("new_pos")))
 

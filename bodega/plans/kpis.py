@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bodega.functions import draws
-from bodega.functions.exprs import average_ticket
+from bodega.functions.exprs import average_ticket, small
 from bodega.operators import metrics, regional
 from bodega.sources.tables import publish_table, read_table
 
@@ -112,6 +112,22 @@ def reconcile_rollup(kpis: DataFrame, sales: DataFrame, centers: DataFrame) -> D
                     "fact_orders", "fact_units", "fact_revenue_cop")
 
 
+def audit_kpis(kpis: DataFrame, regions: DataFrame, growth_min: float = -1.0,
+               growth_max: float = 10.0) -> DataFrame:
+    """Violations per KPI rule: zero units with positive revenue, regions
+    outside the region table, growth outside [growth_min, growth_max]."""
+    known = regions.select(F.col("region").alias("_r"), F.lit(True).alias("_known")).distinct()
+    j = kpis.join(small(known), F.col("region") == F.col("_r"), "left")
+    agg = j.agg(
+        F.count_if((F.col("total_units") == 0) & (F.col("total_revenue_cop") > 0))
+         .alias("units_zero_with_revenue"),
+        F.count_if(F.col("region").isNotNull() & F.col("_known").isNull()).alias("region_unknown"),
+        F.count_if(~F.col("yoy_revenue_growth").between(growth_min, growth_max)).alias("growth_range"))
+    return agg.select(F.expr("stack(3, 'units_zero_with_revenue', units_zero_with_revenue, "
+                             "'region_unknown', region_unknown, 'growth_range', growth_range) "
+                             "AS (rule, violations)")).select("rule", F.col("violations").cast("long"))
+
+
 # --- jobs over a folder of tables -------------------------------------------------
 
 def _inputs(spark: SparkSession, data_dir: str):
