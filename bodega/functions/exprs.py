@@ -41,14 +41,17 @@ def vocabulary(df: DataFrame, cols: Sequence[str], max_rows: int = 10_000) -> li
     return [tuple(r) for r in rows]
 
 
-def small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast hint for a side whose row count is checked to be bounded.
+def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
+    """Broadcast hint for a derived join side after checking its row count.
 
-    When the side is larger than ``max_rows`` the hint is left out and the
-    planner chooses a shuffled join instead.
+    The side is cached first so the check does not compute it twice.  A side
+    over ``max_rows`` gets no hint and the planner joins by shuffle, with
+    adaptive skew splitting.  File-backed lookup tables need no call: the
+    planner broadcasts them from their file size.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    cached = df.persist()
+    n = cached.limit(max_rows + 1).count()
+    return F.broadcast(cached) if n <= max_rows else cached
 
 
 def digits_as_long(col: str | Column) -> Column:

@@ -4,7 +4,8 @@ seasonal demand and the measures derived from it.
 Every draw is keyed (see :mod:`bodega.functions.draws`), so a generated
 table is the same on any number of tasks and after recomputation.  Nothing is
 generated on the driver: rows come from ``spark.range`` or ``explode`` and
-lookups are joins or expressions built from small, size-checked tables.
+lookups are joins, or expressions built from lookup tables whose row count
+is checked before they are read.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bodega.functions import draws
-from bodega.functions.exprs import round_even, small
+from bodega.functions.exprs import round_even
 
 #: Demand factor per weekday, Monday to Sunday.
 WEEKDAY_FACTORS = [1.05, 1.02, 1.00, 1.03, 1.12, 1.18, 0.80]
@@ -128,7 +129,7 @@ def add_conditional_draw(df: DataFrame, params: DataFrame, by: str, keys: Sequen
     ``by``: ``draws_spec`` lists ``(out_col, lo_col, hi_col, places)``.  Rows
     whose ``by`` value is NULL or absent from the table are dropped."""
     p = params.dropDuplicates([by])
-    j = df.join(small(p), by, "inner")
+    j = df.join(p, by, "inner")
     cols = []
     for out, lo, hi, places in draws_spec:
         v = F.col(lo) + draws.uniform(seed, "conditional_" + out, keys) * (F.col(hi) - F.col(lo))

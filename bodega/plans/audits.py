@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bodega.functions.exprs import small
+from bodega.functions.exprs import broadcast_if_small
 from bodega.operators import quality
 from bodega.operators.regional import date_bounds
 from bodega.sources.tables import SCHEMAS, publish_table, read_table
@@ -114,9 +114,9 @@ def pos_label_groups(pos: DataFrame, centers: DataFrame, brands: DataFrame,
     brand_l = brand_v.select(F.lower("_b").alias("_lb")).distinct()
     region_v = regions.select(F.col("region").alias("_r")).where(F.col("_r").isNotNull()).distinct()
     dc_v = centers.select(F.col("dc_id").alias("_d")).where(F.col("_d").isNotNull()).distinct()
-    g = (groups.join(small(brand_v), F.col("brand") == F.col("_b"), "left")
-               .join(small(brand_l), F.lower("brand") == F.col("_lb"), "left")
-               .join(small(region_v), F.col("region") == F.col("_r"), "left")
+    g = (groups.join(brand_v, F.col("brand") == F.col("_b"), "left")
+               .join(brand_l, F.lower("brand") == F.col("_lb"), "left")
+               .join(region_v, F.col("region") == F.col("_r"), "left")
                .join(dc_v, F.col("dc_id") == F.col("_d"), "left"))
 
     def flag(label: str, known: Column) -> Column:
@@ -274,7 +274,7 @@ def quarantine_pos(pos: DataFrame, centers: DataFrame, brands: DataFrame,
                    (F.col("brand_known") == F.lit(False)).alias("_bu"),
                    (F.col("region_known") == F.lit(False)).alias("_ru"),
                    (F.col("dc_known") == F.lit(False)).alias("_do"))
-    j = pos.join(small(bad), F.col("brand").eqNullSafe(F.col("_gb"))
+    j = pos.join(broadcast_if_small(bad), F.col("brand").eqNullSafe(F.col("_gb"))
                  & F.col("region").eqNullSafe(F.col("_gr")) & F.col("dc_id").eqNullSafe(F.col("_gd")),
                  "left")
     reasons = F.filter(F.array(

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bodega.functions import draws
-from bodega.functions.exprs import average_ticket, small
+from bodega.functions.exprs import average_ticket
 from bodega.operators import metrics, regional
 from bodega.sources.tables import publish_table, read_table
 
@@ -117,7 +117,7 @@ def audit_kpis(kpis: DataFrame, regions: DataFrame, growth_min: float = -1.0,
     """Violations per KPI rule: zero units with positive revenue, regions
     outside the region table, growth outside [growth_min, growth_max]."""
     known = regions.select(F.col("region").alias("_r"), F.lit(True).alias("_known")).distinct()
-    j = kpis.join(small(known), F.col("region") == F.col("_r"), "left")
+    j = kpis.join(known, F.col("region") == F.col("_r"), "left")
     agg = j.agg(
         F.count_if((F.col("total_units") == 0) & (F.col("total_revenue_cop") > 0))
          .alias("units_zero_with_revenue"),
