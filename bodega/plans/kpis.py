@@ -282,3 +282,23 @@ SELECT a.kpi_date, a.region, a.total_revenue_cop,
 FROM kpis a LEFT JOIN kpis p
   ON p.region = a.region AND p.kpi_date = CAST(a.kpi_date - INTERVAL 1 YEAR AS DATE)
 """
+
+REGIONAL_DAILY_KPIS_COMPUTED_SQL = f"""
+WITH kp AS ({REGIONAL_DAILY_KPIS_SQL}),
+fr AS ({REGIONAL_FILL_RATE_SQL}),
+s AS (SELECT DISTINCT region, activity_date, pos_id FROM pos_activity
+      WHERE pos_id IS NOT NULL AND activity_date IS NOT NULL),
+f AS (SELECT region, pos_id, min(activity_date) AS activity_date FROM s GROUP BY ALL),
+act AS (SELECT region, activity_date, count(*) AS n FROM s GROUP BY ALL),
+nw AS (SELECT region, activity_date, count(*) AS n FROM f GROUP BY ALL)
+SELECT k.kpi_date, k.region, k.total_dcs, k.total_orders, k.total_units, k.total_revenue_cop,
+       k.avg_ticket_cop, k.is_filled, fr.fill_rate_pct,
+       CAST(coalesce(act.n, 0) AS BIGINT) AS active_pos, CAST(coalesce(nw.n, 0) AS BIGINT) AS new_pos,
+       CASE WHEN p.total_revenue_cop <> 0 THEN k.total_revenue_cop / p.total_revenue_cop - 1 END
+           AS yoy_revenue_growth
+FROM kp k
+LEFT JOIN fr ON fr.region = k.region AND fr.sale_date = k.kpi_date
+LEFT JOIN act ON act.region = k.region AND act.activity_date = k.kpi_date
+LEFT JOIN nw ON nw.region = k.region AND nw.activity_date = k.kpi_date
+LEFT JOIN kp p ON p.region = k.region AND p.kpi_date = CAST(k.kpi_date - INTERVAL 1 YEAR AS DATE)
+"""
