@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bodega.functions import draws
-from bodega.functions.exprs import round_even
+from bodega.functions.exprs import round_even, vocabulary
 
 #: Demand factor per weekday, Monday to Sunday.
 WEEKDAY_FACTORS = [1.05, 1.02, 1.00, 1.03, 1.12, 1.18, 0.80]
@@ -46,28 +46,59 @@ def seasonal_baseline(df: DataFrame, date_col: str, base_col: str, origin: dt.da
                          * month_factor(d) * trend)
 
 
+ROWS_PER_TASK = 1_000_000
+
+
+def range_partitions(spark, rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:
+    """Task count for generating ``rows`` rows: at least the cluster's
+    parallelism, and about ``rows_per_task`` rows per task."""
+    return max(spark.sparkContext.defaultParallelism, -(-int(rows) // rows_per_task))
+
+
+def segment_index(ids: Column, offsets: Sequence[int]) -> Column:
+    """Index of the segment holding each id, for segments starting at the
+    sorted ``offsets`` (the first is 0)."""
+    expr = None
+    for i, start in enumerate(offsets[1:]):
+        cond = ids < F.lit(int(start))
+        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
+    last = F.lit(len(offsets) - 1)
+    return last if expr is None else expr.otherwise(last)
+
+
 def expand_entities(groups: DataFrame, count: Column | int, order_col: str = "table_order",
-                    prefix_col: str = "prefix", places_col: str = "places") -> DataFrame:
+                    prefix_col: str = "prefix", places_col: str = "places",
+                    rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Expand each group into ``count`` numbered rows.
 
     Numbers run 1, 2, ... across all groups in ``order_col`` order; the i-th
     row of a group (from 0) takes place ``i mod len(places)``.  Adds ``seq``,
     ``dc_id`` (``DC-<prefix>-<seq, at least 4 digits>``), ``dc_code``
     (``<prefix><seq, at least 3 digits>``), ``department`` and ``city``.
+
+    Rows come from ``spark.range`` split over many tasks, so a large count is
+    not generated by the one task that holds the small group table.  The
+    group table is bounded (its row count is checked when its offsets are
+    read) and is broadcast to the generated rows.
     """
+    spark = groups.sparkSession
     cnt = count if isinstance(count, Column) else F.lit(int(count))
     g = groups.withColumn("_cnt", cnt.cast("long")).where(F.col("_cnt") > 0)
     before = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    g = g.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    rows = g.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_cnt") - 1)).alias("_i"))
+    g = (g.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).cast("long"))
+          .withColumn("_gidx", (F.row_number().over(Window.orderBy(order_col)) - 1).cast("int")))
+    bounds = sorted(vocabulary(g, ["_offset", "_cnt"]))
+    total = sum(c for _, c in bounds)
+    ids = spark.range(0, max(total, 0), 1, range_partitions(spark, total, rows_per_task))
+    rows = ids.withColumn("_gidx", segment_index(F.col("id"), [o for o, _ in bounds]) if bounds else F.lit(0))
+    rows = rows.join(F.broadcast(g), "_gidx").withColumn("_i", F.col("id") - F.col("_offset"))
     n_places = F.size(places_col)
     place = F.when(n_places > 0, F.element_at(places_col, (F.pmod(F.col("_i"), n_places) + 1).cast("int")))
-    seq = (F.col("_offset") + F.col("_i") + 1).cast("long")
-    return rows.select("*", seq.alias("seq"),
+    seq = (F.col("id") + 1).cast("long")
+    return rows.select(*groups.columns, seq.alias("seq"),
                        F.format_string("DC-%s-%04d", F.col(prefix_col), seq).alias("dc_id"),
                        F.format_string("%s%03d", F.col(prefix_col), seq).alias("dc_code"),
-                       place["department"].alias("department"), place["city"].alias("city")) \
-               .drop("_cnt", "_offset", "_i")
+                       place["department"].alias("department"), place["city"].alias("city"))
 
 
 @dataclass(frozen=True)

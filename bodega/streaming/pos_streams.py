@@ -36,7 +36,7 @@ from bodega.sources.tables import SCHEMAS, conform_schema, read_table
 
 
 def purchase_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
-                    max_files_per_trigger: int = 1) -> DataFrame:
+                    max_files_per_trigger: int = 1000) -> DataFrame:
     """Streaming purchases from Parquet files landing in ``source_dir``."""
     raw = (spark.readStream.schema(SCHEMAS["pos_activity"])
                 .option("pathGlobFilter", file_glob)
@@ -69,9 +69,9 @@ def _read_versions(spark: SparkSession, sink: str, schema: str) -> DataFrame:
 # --- ingestion ---------------------------------------------------------------------------
 
 def ingest(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
-           file_glob: str = "*.parquet") -> DataFrame:
+           file_glob: str = "*.parquet", max_files_per_trigger: int = 1000) -> DataFrame:
     """Append every arriving purchase row to a Parquet sink; returns the sink."""
-    q = (purchase_stream(spark, source_dir, file_glob).writeStream.format("parquet")
+    q = (purchase_stream(spark, source_dir, file_glob, max_files_per_trigger).writeStream.format("parquet")
          .option("path", sink).option("checkpointLocation", checkpoint)
          .outputMode("append").trigger(availableNow=True).start())
     _run(q)
@@ -84,10 +84,11 @@ REGIONAL_SCHEMA = "region string, activity_date date, pos_rows bigint, units big
 
 
 def regional_daily(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
-                   allowed_lateness: str = "30 days", file_glob: str = "*.parquet") -> DataFrame:
+                   allowed_lateness: str = "30 days", file_glob: str = "*.parquet",
+                   max_files_per_trigger: int = 1000) -> DataFrame:
     """Running purchase totals per region and activity date; returns the
     latest totals per key."""
-    s = purchase_stream(spark, source_dir, file_glob).withColumn(
+    s = purchase_stream(spark, source_dir, file_glob, max_files_per_trigger).withColumn(
         "event_time", F.col("activity_date").cast("timestamp"))
     totals = (s.withWatermark("event_time", allowed_lateness)
                .groupBy("region", "event_time")
@@ -116,10 +117,10 @@ FIRST_SEEN_SCHEMA = "region string, pos_id string, first_day date"
 
 
 def new_outlets(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
-                file_glob: str = "*.parquet") -> DataFrame:
+                file_glob: str = "*.parquet", max_files_per_trigger: int = 1000) -> DataFrame:
     """Earliest activity date per (region, outlet), corrected by late rows;
     returns outlets first seen per region and day."""
-    s = purchase_stream(spark, source_dir, file_glob)
+    s = purchase_stream(spark, source_dir, file_glob, max_files_per_trigger)
     first = (s.where(F.col("pos_id").isNotNull() & F.col("activity_date").isNotNull())
               .groupBy("region", "pos_id").agg(F.min("activity_date").alias("first_day")))
     q = (first.writeStream.outputMode("update").foreachBatch(_batch_writer(sink))
@@ -139,7 +140,7 @@ def first_seen_counts(spark: SparkSession, sink: str) -> DataFrame:
 
 def quarantine(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
                centers: DataFrame, brands: DataFrame, regions: DataFrame,
-               file_glob: str = "*.parquet") -> DataFrame:
+               file_glob: str = "*.parquet", max_files_per_trigger: int = 1000) -> DataFrame:
     """Validate arriving rows against the reference tables; clean rows go to
     ``sink/clean`` and rejected rows with their reasons to
     ``sink/quarantine``.  Returns the quarantined rows."""
@@ -153,7 +154,7 @@ def quarantine(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
         finally:
             checked.unpersist()
 
-    q = (purchase_stream(spark, source_dir, file_glob).writeStream.foreachBatch(write)
+    q = (purchase_stream(spark, source_dir, file_glob, max_files_per_trigger).writeStream.foreachBatch(write)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(q)
     return quarantined_rows(spark, sink)

@@ -52,7 +52,7 @@ def _run_in_two_steps(spark, landing_chunks, run):
 
 
 def test_ingestion_resumes_without_loss_or_repeats(spark, landing_chunks):
-    got = _run_in_two_steps(spark, landing_chunks, lambda src, s, c: pos_streams.ingest(spark, src, s, c))
+    got = _run_in_two_steps(spark, landing_chunks, lambda src, s, c: pos_streams.ingest(spark, src, s, c, max_files_per_trigger=1))
     source = read_table(spark, scale_dir("sf0.01"), "pos_activity")
     assert got.count() == source.count()
     assert got.exceptAll(source).count() == 0 and source.exceptAll(got).count() == 0
@@ -60,13 +60,15 @@ def test_ingestion_resumes_without_loss_or_repeats(spark, landing_chunks):
 
 def test_regional_totals_equal_batch_totals(spark, landing_chunks):
     got = _run_in_two_steps(spark, landing_chunks,
-                            lambda src, s, c: pos_streams.regional_daily(spark, src, s, c))
+                            lambda src, s, c: pos_streams.regional_daily(spark, src, s, c,
+                                                                         max_files_per_trigger=1))
     d = scale_dir("sf0.01")
     assert_same_rows(got, duck(d).execute(pos_streams.STREAM_POS_REGIONAL_DAILY_SQL).df())
 
 
 def test_first_seen_outlets_are_corrected_by_late_rows(spark, landing_chunks):
-    got = _run_in_two_steps(spark, landing_chunks, lambda src, s, c: pos_streams.new_outlets(spark, src, s, c))
+    got = _run_in_two_steps(spark, landing_chunks, lambda src, s, c: pos_streams.new_outlets(
+        spark, src, s, c, max_files_per_trigger=1))
     d = scale_dir("sf0.01")
     assert_same_rows(got, duck(d).execute(pos_streams.STREAM_NEW_OUTLETS_SQL).df())
 
@@ -77,5 +79,5 @@ def test_stream_quarantine_equals_batch_quarantine(spark, landing_chunks):
     brands = read_table(spark, d, "brand_catalog")
     regions = read_table(spark, d, "sales_regions")
     got = _run_in_two_steps(spark, landing_chunks, lambda src, s, c: pos_streams.quarantine(
-        spark, src, s, c, centers, brands, regions))
+        spark, src, s, c, centers, brands, regions, max_files_per_trigger=1))
     assert_same_rows(got, duck(d).execute(audits.QUARANTINE_POS_ACTIVITY_SQL).df())
