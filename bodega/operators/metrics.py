@@ -72,15 +72,22 @@ def _per_key_day(sales: DataFrame, key: str, date_col: str, value: str) -> DataF
 
 
 def _indices(per_day: DataFrame, key: str, date_col: str) -> DataFrame:
-    """Weekday and month index maps per key from per-(key, date) sums."""
-    d = per_day.withColumn("_wd", F.weekday(date_col)).withColumn("_mo", F.month(date_col))
-    overall = d.groupBy(key).agg((F.sum("_s") / F.sum("_n")).alias("_mean"),
-                                 F.min(date_col).alias("_first"), F.max(date_col).alias("_last"))
-    wk = d.groupBy(key, "_wd").agg((F.sum("_s") / F.sum("_n")).alias("_m"))
-    mo = d.groupBy(key, "_mo").agg((F.sum("_s") / F.sum("_n")).alias("_m"))
-    wk_map = wk.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("_wd", "_m"))).alias("_wk"))
-    mo_map = mo.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("_mo", "_m"))).alias("_mm"))
-    return overall.join(wk_map, key).join(mo_map, key)
+    """Overall mean, first and last date, and weekday and month mean maps per
+    key, from per-(key, date) sums in one aggregate (one shuffle)."""
+    wd, mo = F.weekday(date_col), F.month(date_col)
+
+    def mean_where(cond: F.Column) -> F.Column:
+        return F.try_divide(F.sum(F.when(cond, F.col("_s"))), F.sum(F.when(cond, F.col("_n"))))
+
+    stats = per_day.groupBy(key).agg(
+        (F.sum("_s") / F.sum("_n")).alias("_mean"),
+        F.min(date_col).alias("_first"), F.max(date_col).alias("_last"),
+        F.array(*[mean_where(wd == k) for k in range(7)]).alias("_wk_means"),
+        F.array(*[mean_where(mo == m) for m in range(1, 13)]).alias("_mm_means"))
+    return stats.select(
+        key, "_mean", "_first", "_last",
+        F.map_from_arrays(F.array(*[F.lit(k) for k in range(7)]), F.col("_wk_means")).alias("_wk"),
+        F.map_from_arrays(F.array(*[F.lit(m) for m in range(1, 13)]), F.col("_mm_means")).alias("_mm"))
 
 
 def _index_at(stats_col: str, period: F.Column) -> F.Column:

@@ -355,11 +355,15 @@ def run_audit_trade_promos(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_quarantine_pos_activity(spark: SparkSession, data_dir: str,
                                 namespace: str = "bodega") -> DataFrame:
     """Publish the clean purchase rows and the quarantined rows (with reasons)
-    as two tables, written from one persisted pass, and return the quarantine."""
+    as two tables and return the quarantine.
+
+    Each table is written by its own scan of the purchases joined to the
+    cached, broadcast table of bad label groups: a second scan costs less
+    than writing and rereading an intermediate copy of every row.
+    """
     pos, centers, brands, regions = _read(spark, data_dir, "pos_activity", "dist_centers",
                                           "brand_catalog", "sales_regions")
     checked = quarantine_pos(pos, centers, brands, regions)
-    checked = publish_table(spark, checked, "pos_activity_checked", namespace)
     publish_table(spark, checked.where(F.size("reasons") == 0).drop("reasons"),
                   "pos_activity_clean", namespace)
     return publish_table(spark, checked.where(F.size("reasons") > 0), "pos_activity_quarantine",
