@@ -107,3 +107,11 @@ def fill_gaps(spine: DataFrame, totals: DataFrame, keys: Sequence[str], mode: st
              .withColumn("total_revenue_cop",
                          F.when(filled, r).otherwise(F.col("total_revenue_cop")))
              .drop("_has"))
+
+
+def regional_fill_rate(facts: DataFrame, dim: DataFrame, key: str = "dc_id", group: str = "region",
+                       date_col: str = "sale_date") -> DataFrame:
+    """Order-weighted mean fill rate per group and day over member facts:
+    sum(rate x orders) / sum(orders), NULL when the order sum is 0."""
+    return rollup_daily(facts, dim, key, group, date_col, with_fill_rate=True) \
+        .select(group, date_col, "fill_rate_pct")

@@ -78,8 +78,7 @@ def regional_daily_kpis_computed(centers: DataFrame, sales: DataFrame, regions:
     """KPI table whose stand-in measures are computed from facts: weighted
     fill rate, active and new outlets, and year-over-year revenue growth."""
     base = regional_daily_kpis(centers, sales, regions)
-    fill = (regional.rollup_daily(sales, centers, with_fill_rate=True)
-                    .select("region", F.col("sale_date").alias("kpi_date"), "fill_rate_pct"))
+    fill = regional.regional_fill_rate(sales, centers).withColumnRenamed("sale_date", "kpi_date")
     outlets = metrics.outlet_activity(pos).withColumnRenamed("activity_date", "kpi_date")
     j = base.join(fill, ["region", "kpi_date"], "left").join(outlets, ["region", "kpi_date"], "left")
     j = metrics.yoy_growth(j)
@@ -200,8 +199,7 @@ def run_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_regional_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     centers, sales, _ = _inputs(spark, data_dir)
-    return regional.rollup_daily(sales, centers, with_fill_rate=True).select(
-        "region", "sale_date", "fill_rate_pct")
+    return regional.regional_fill_rate(sales, centers)
 
 
 # --- reference SQL (DuckDB) over views named after the tables -----------------------
