@@ -8,6 +8,9 @@ reader's point of view and is safe to rerun.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -136,18 +139,28 @@ def read_with_order(spark: SparkSession, data_dir: str, name: str,
 
 def publish_table(spark: SparkSession, df: DataFrame, name: str, namespace: str = "bodega",
                   partition_by: list[str] | None = None) -> DataFrame:
-    """Create the namespace if absent, replace table ``namespace.name`` with
-    ``df`` and return the published table read back.
-
-    An overwrite replaces the earlier version instead of adding to it, so a
-    rerun (or a run after an interrupted one) leaves exactly one copy.
+    """Publish ``df`` as table ``namespace.name`` and return the table read back.
+
+    The namespace is created if absent.  Each publish writes a new version
+    folder under the namespace's location and then points the table at it, so
+    the earlier version is replaced for readers but never mixed with the new
+    rows, an interrupted write leaves the earlier version in place, and a
+    table whose files outlived the catalog entry (a new session) can still be
+    published again.  Nothing already on storage is deleted.
     """
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{namespace}`")
-    writer = df.write.mode("overwrite").format("parquet")
+    base = spark.catalog.getDatabase(namespace).locationUri.rstrip("/")
+    location = f"{base}/_published/{name}/v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+    writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(f"`{namespace}`.`{name}`")
-    return spark.table(f"`{namespace}`.`{name}`")
+    writer.save(location)
+    full = f"`{namespace}`.`{name}`"
+    spark.sql(f"DROP TABLE IF EXISTS {full}")
+    spark.catalog.createTable(f"{namespace}.{name}", path=location, source="parquet")
+    if partition_by:
+        spark.catalog.recoverPartitions(f"{namespace}.{name}")
+    return spark.table(full)
 
 
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:

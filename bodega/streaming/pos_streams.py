@@ -172,8 +172,13 @@ def clean_rows(spark: SparkSession, sink: str) -> DataFrame:
 
 # --- jobs over a folder of tables ------------------------------------------------------------
 
+#: Bumped when a job's sink or state layout changes, so a new layout never
+#: resumes from an old checkpoint.
+LAYOUT_VERSION = "v1"
+
+
 def _locations(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
-    base = stream_location(spark, job, os.path.join(data_dir, "pos_activity.parquet"))
+    base = stream_location(spark, f"{job}-{LAYOUT_VERSION}", os.path.join(data_dir, "pos_activity.parquet"))
     return f"{base}/sink", f"{base}/checkpoint"
 
 

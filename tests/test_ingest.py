@@ -45,6 +45,10 @@ def test_publishing_twice_leaves_one_copy(spark):
     again = tables.publish_table(spark, promos, "promos_twice", "pub_test")
     assert again.count() == promos.count()
     assert again.exceptAll(promos).count() == 0
+    # A catalog that forgot the table (a new session) still allows publishing.
+    spark.sql("DROP TABLE pub_test.promos_twice")
+    third = tables.publish_table(spark, promos, "promos_twice", "pub_test")
+    assert third.count() == promos.count()
 
 
 def test_row_reference_is_stable_and_unique(spark):
