@@ -44,14 +44,15 @@ def vocabulary(df: DataFrame, cols: Sequence[str], max_rows: int = 10_000) -> li
 def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     """Broadcast hint for a derived join side after checking its row count.
 
-    The side is cached first so the check does not compute it twice.  A side
-    over ``max_rows`` gets no hint and the planner joins by shuffle, with
-    adaptive skew splitting.  File-backed lookup tables need no call: the
-    planner broadcasts them from their file size.
+    The check is a job of its own (for an aggregate, one extra scan of the
+    grouped columns); nothing is cached, so repeated calls, as in a stream's
+    micro-batches, hold no memory.  A side over ``max_rows`` gets no hint and
+    the planner joins by shuffle, with adaptive skew splitting.  File-backed
+    lookup tables need no call: the planner broadcasts them from their file
+    size.
     """
-    cached = df.persist()
-    n = cached.limit(max_rows + 1).count()
-    return F.broadcast(cached) if n <= max_rows else cached
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
 
 
 def digits_as_long(col: str | Column) -> Column:
