@@ -74,11 +74,11 @@ def unique_findings(centers: DataFrame, sales: DataFrame) -> DataFrame:
 def domain_findings(spark: SparkSession, centers: DataFrame, pos: DataFrame, regions: DataFrame,
                     brands: DataFrame, channels: DataFrame) -> DataFrame:
     return quality.union_all([
-        quality.check_domain(centers, "dist_centers", "dc_type", _dc_type_vocab(spark), "dc_type"),
-        quality.check_domain(centers, "dist_centers", "region", regions, "region"),
-        quality.check_domain(pos, "pos_activity", "region", regions, "region"),
-        quality.check_domain(pos, "pos_activity", "brand", brands, "brand"),
-        quality.check_domain(pos, "pos_activity", "channel", channels, "channel"),
+        quality.check_domains(centers, "dist_centers", [("dc_type", _dc_type_vocab(spark), "dc_type"),
+                                                        ("region", regions, "region")]),
+        quality.check_domains(pos, "pos_activity", [("region", regions, "region"),
+                                                    ("brand", brands, "brand"),
+                                                    ("channel", channels, "channel")]),
     ])
 
 
