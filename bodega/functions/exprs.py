@@ -59,8 +59,3 @@ def digits_as_long(col: str | Column) -> Column:
     """The digits of a code such as ``ALT000012`` read as an integer (12)."""
     c = F.col(col) if isinstance(col, str) else col
     return F.regexp_replace(c, r"[^0-9]", "").try_cast("long")
-
-
-def null_safe_key(cols: Sequence[str]) -> Column:
-    """One struct of the given columns, usable as an exact grouping key."""
-    return F.struct(*[F.col(c) for c in cols])

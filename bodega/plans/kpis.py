@@ -23,7 +23,6 @@ from bodega.sources.tables import publish_table, read_table
 
 KPI_COLUMNS = ["kpi_date", "region", "total_dcs", "total_orders", "total_units",
                "total_revenue_cop", "avg_ticket_cop", "is_filled"]
-DRAWN_COLUMNS = ["fill_rate_pct", "osa_pct", "active_pos", "new_pos", "yoy_revenue_growth"]
 
 
 def regional_daily_kpis(centers: DataFrame, sales: DataFrame, regions: DataFrame,
