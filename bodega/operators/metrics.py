@@ -63,7 +63,7 @@ def approx_quantiles(pos: DataFrame, group: str = "channel", value: str = "ticke
                        F.col("_q")[1].cast("double").alias("p90_ticket_cop")))
 
 
-# --- seasonality and forecasting ------------------------------------------------
+# --- seasonality and forecasting --------------------------------------------------------------
 
 def _per_key_day(sales: DataFrame, key: str, date_col: str, value: str) -> DataFrame:
     return (sales.where(F.col(date_col).isNotNull())

@@ -83,8 +83,8 @@ def fill_gaps(spine: DataFrame, totals: DataFrame, keys: Sequence[str], mode: st
               seed: int = 42, group: str = "region", date_col: str = "kpi_date") -> DataFrame:
     """Keep every spine row; rows without totals are filled and flagged.
 
-    ``zero`` fills 0, 0 and 0.0.  ``synthetic`` draws totals as the source
-    workshop does: orders uniform in 200..899, units ``trunc(orders * U(60,
+    ``zero`` fills 0, 0 and 0.0.  ``synthetic`` draws totals the way the
+    workshop tables do: orders uniform in 200..899, units ``trunc(orders * U(60,
     140))`` and revenue ``round(units * U(1800, 2600))``, keyed by
     ``(seed, group, date)``.
     """

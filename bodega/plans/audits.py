@@ -35,7 +35,7 @@ def _as_of(sales: DataFrame, as_of: dt.date | None) -> dt.date:
     return as_of or date_bounds(sales, "sale_date")[1]
 
 
-# --- rule checks ------------------------------------------------------------------
+# --- rule checks ------------------------------------------------------------------------------
 
 def not_null_findings(centers: DataFrame, sales: DataFrame, promos: DataFrame) -> DataFrame:
     return quality.union_all([
@@ -91,7 +91,7 @@ def row_rule_findings(centers: DataFrame, sales: DataFrame, promos: DataFrame) -
     ])
 
 
-# --- purchases: one aggregate, then small joins ------------------------------------
+# --- purchases: one aggregate, then small joins -----------------------------------------------
 
 def pos_label_groups(pos: DataFrame, centers: DataFrame, brands: DataFrame,
                      regions: DataFrame) -> DataFrame:
@@ -184,10 +184,10 @@ def _stack(agg_row: DataFrame, table_name: str, rules: list[str]) -> DataFrame:
                   .select("table_name", "rule", "violations", "rows")
 
 
-# --- per-table audits ---------------------------------------------------------------
+# --- per-table audits -------------------------------------------------------------------------
 
 def audit_centers(spark: SparkSession, centers: DataFrame, as_of: dt.date) -> DataFrame:
-    """One row per center row and reference defect it shows."""
+    """One row per center row and workshop defect it shows."""
     dup = (centers.where(F.col("dc_id").isNotNull()).groupBy("dc_id").agg(F.count(F.lit(1)).alias("_n"))
                   .where(F.col("_n") > 1).select("dc_id", F.lit(True).alias("_dup")))
     lowered = [t.lower() for t in DC_TYPES]
@@ -281,7 +281,7 @@ def quarantine_pos(pos: DataFrame, centers: DataFrame, brands: DataFrame,
     return j.select(*pos.columns, reasons.alias("reasons"))
 
 
-# --- jobs over a folder of tables ----------------------------------------------------
+# --- jobs over a folder of tables -------------------------------------------------------------
 
 def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, n) for n in names]
@@ -380,7 +380,7 @@ def run_brand_category_mismatch(spark: SparkSession, data_dir: str) -> DataFrame
     return quality.brand_category_mismatch(pos, brands)
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- the same results as DuckDB SQL -----------------------------------------------------------
 
 _DC_TYPES_SQL = ", ".join(f"'{t}'" for t in DC_TYPES)
 _AS_OF_SQL = "(SELECT max(sale_date) FROM daily_sales)"

@@ -62,7 +62,7 @@ def run_forecast_backtest(spark: SparkSession, data_dir: str, holdout_days: int
     return metrics.forecast_backtest(read_table(spark, data_dir, "daily_sales"), holdout_days)
 
 
-# --- reference SQL (DuckDB) --------------------------------------------------------------
+# --- the same results as DuckDB SQL -----------------------------------------------------------
 
 def _model_sql(rows: str) -> str:
     """CTEs fitting the seasonal model over the relation ``rows`` (dc_id,

@@ -1,6 +1,6 @@
 """Single-defect jobs over the given tables.
 
-Each plants one reference defect on exactly ``min(n, eligible)`` rows picked
+Each plants one workshop defect on exactly ``min(n, eligible)`` rows picked
 by seed and returns the whole table with only those rows changed.  The
 keyless tables (sales, purchases) are addressed by stored row position.
 """

@@ -126,7 +126,7 @@ def audit_kpis(kpis: DataFrame, regions: DataFrame, growth_min: float = -1.0,
                              "AS (rule, violations)")).select("rule", F.col("violations").cast("long"))
 
 
-# --- jobs over a folder of tables -------------------------------------------------
+# --- jobs over a folder of tables -------------------------------------------------------------
 
 def _inputs(spark: SparkSession, data_dir: str):
     return (read_table(spark, data_dir, "dist_centers"), read_table(spark, data_dir, "daily_sales"),
@@ -201,7 +201,7 @@ def run_regional_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return regional.regional_fill_rate(sales, centers)
 
 
-# --- reference SQL (DuckDB) over views named after the tables -----------------------
+# --- the same results as DuckDB SQL over views named after the tables -------------------------
 
 _MEMBERS_SQL = """
 members AS (SELECT DISTINCT region, dc_id FROM dist_centers

@@ -28,7 +28,7 @@ def run_regional_promo_coverage(spark: SparkSession, data_dir: str) -> DataFrame
     return promotions.regional_promo_coverage(pos, promos)
 
 
-# --- reference SQL (DuckDB): the pairs, enumerated directly ----------------------------
+# --- the same results as DuckDB SQL: the pairs, enumerated directly ---------------------------
 
 _LIVE_ON = """
   t.start_date <= p.activity_date AND p.activity_date <= t.end_date

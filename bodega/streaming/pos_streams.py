@@ -66,7 +66,7 @@ def _read_versions(spark: SparkSession, sink: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema + ", batch_id int")
 
 
-# --- ingestion ---------------------------------------------------------------------------
+# --- ingestion --------------------------------------------------------------------------------
 
 def ingest(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
            file_glob: str = "*.parquet", max_files_per_trigger: int = 1000) -> DataFrame:
@@ -78,7 +78,7 @@ def ingest(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
     return spark.read.schema(SCHEMAS["pos_activity"]).parquet(sink)
 
 
-# --- regional daily totals with late rows --------------------------------------------------
+# --- regional daily totals with late rows -----------------------------------------------------
 
 REGIONAL_SCHEMA = "region string, activity_date date, pos_rows bigint, units bigint, ticket_cop double"
 
@@ -141,7 +141,7 @@ def first_seen_counts(spark: SparkSession, sink: str) -> DataFrame:
 def quarantine(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
                centers: DataFrame, brands: DataFrame, regions: DataFrame,
                file_glob: str = "*.parquet", max_files_per_trigger: int = 1000) -> DataFrame:
-    """Validate arriving rows against the reference tables; clean rows go to
+    """Validate arriving rows against the center, brand and region tables; clean rows go to
     ``sink/clean`` and rejected rows with their reasons to
     ``sink/quarantine``.  Returns the quarantined rows."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -170,7 +170,7 @@ def clean_rows(spark: SparkSession, sink: str) -> DataFrame:
                 .select(*SCHEMAS["pos_activity"].names)
 
 
-# --- jobs over a folder of tables ------------------------------------------------------------
+# --- jobs over a folder of tables -------------------------------------------------------------
 
 #: Bumped when a job's sink or state layout changes, so a new layout never
 #: resumes from an old checkpoint.

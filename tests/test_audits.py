@@ -31,7 +31,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, scale, name, job, sql):
+def test_matches_duckdb_sql(spark, scale, name, job, sql):
     d = scale_dir(scale)
     assert_same_rows(job(spark, d), duck(d).execute(sql).df())
 

@@ -17,7 +17,7 @@ from conftest import scale_dir
     ("conform_schema", ingest.run_conform_schema, ingest.CONFORM_SCHEMA_SQL),
     ("publish_table", ingest.run_publish_table, ingest.PUBLISH_TABLE_SQL),
 ])
-def test_matches_reference_sql(spark, name, job, sql):
+def test_matches_duckdb_sql(spark, name, job, sql):
     d = scale_dir("odd")
     assert_same_rows(job(spark, d), duck(d).execute(sql).df())
 
