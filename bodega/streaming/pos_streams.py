@@ -141,8 +141,8 @@ def first_seen_counts(spark: SparkSession, sink: str) -> DataFrame:
 def quarantine(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
                centers: DataFrame, brands: DataFrame, regions: DataFrame,
                file_glob: str = "*.parquet", max_files_per_trigger: int = 1000) -> DataFrame:
-    """Validate arriving rows against the center, brand and region tables; clean rows go to
-    ``sink/clean`` and rejected rows with their reasons to
+    """Validate arriving rows against the center, brand and region tables;
+    clean rows go to ``sink/clean`` and rejected rows with their reasons to
     ``sink/quarantine``.  Returns the quarantined rows."""
     def write(batch: DataFrame, batch_id: int) -> None:
         checked = quarantine_pos(batch, centers, brands, regions).persist()
