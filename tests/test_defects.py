@@ -95,3 +95,20 @@ def test_round_trip_finds_every_planted_defect(spark):
     manifest = spark.table("rt_test.planted_defect_manifest")
     assert manifest.count() == 15 + 8 + 12 + 5 + 20 + 8 + 200 + 50 + 30 + 40 + 100 + 40 + 25 + 80 \
         + 3 + 5 + 10 + 20 + 5 + 3
+
+
+def test_case_drift_and_constants_change_only_their_columns(spark):
+    d = scale_dir("sf0.1")
+    before = read_table(spark, d, "dist_centers")
+    drift = injections.run_inject_case_drift(spark, d)
+    changed = _diff_codes(before, drift, "dc_type")
+    assert changed <= 20
+    picked = dfx.pick_rows(before, ["dc_code"], 20, 42, "pick_D05")
+    assert drift.join(picked, "dc_code").where(F.col("dc_type") != F.lower("dc_type")).count() == 0
+    for c in ("region", "dock_count", "latitude"):
+        assert _diff_codes(before, drift, c) == 0
+    const = injections.run_inject_constants(spark, d)
+    picked = dfx.pick_rows(before, ["dc_code"], 12, 42, "pick_D03")
+    hit = const.join(picked, "dc_code")
+    assert hit.count() == 12 and hit.where((F.col("latitude") != 0) | (F.col("longitude") != 0)).count() == 0
+    assert _diff_codes(before, const, "monthly_capacity_units") == 0

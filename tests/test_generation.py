@@ -103,3 +103,11 @@ def test_draw_jobs_over_given_tables(spark):
     assert all(regions[r.region].lat_min <= r.latitude <= regions[r.region].lat_max for r in box)
     budgets = generation.run_add_optional_measure(spark, d).collect()
     assert all(r.drawn_budget_cop is None or 2e7 <= r.drawn_budget_cop <= 9e8 for r in budgets)
+
+
+def test_noisy_mapping_keeps_the_source_at_its_rate(spark):
+    from bodega.operators import synthesis
+    rows = spark.range(20_000).select(F.col("id").cast("string").alias("k"), F.lit("Korvo").alias("brand"))
+    out = synthesis.add_noisy_mapping(rows, ["k"], "brand", 0.8, "ALL", "target", seed=4).collect()
+    assert {r.target for r in out} == {"Korvo", "ALL"}
+    assert _share_ok(sum(r.target == "Korvo" for r in out), len(out), 0.8)

@@ -90,3 +90,25 @@ def test_synthetic_fill_draws_stay_in_bounds_and_depend_only_on_key(spark):
     assert abs(mean - 549.5) < 3 * se
     again = regional.fill_gaps(spine.repartition(7), empty, ["region", "kpi_date"], "synthetic", seed=7)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
+
+
+def test_synthetic_kpis_draw_stand_ins_within_bounds(spark):
+    import math
+
+    from conftest import scale_dir
+    d = scale_dir("sf0.1")
+    rows = kpis.run_regional_daily_kpis_synthetic(spark, d).collect()
+    assert len(rows) >= 1000
+    first_year = min(r.kpi_date for r in rows).year
+    assert all(0.70 <= r.fill_rate_pct <= 1.0 and 0.65 <= r.osa_pct <= 1.0 for r in rows)
+    assert all(3000 <= r.active_pos <= 44999 and 20 <= r.new_pos <= 499 for r in rows)
+    assert all((r.yoy_revenue_growth is None) == (r.kpi_date.year == first_year) for r in rows)
+    mean_active = sum(r.active_pos for r in rows) / len(rows)
+    se = math.sqrt((42000 ** 2) / 12 / len(rows))
+    assert abs(mean_active - 23999.5) < 3 * se
+    growth = [r.yoy_revenue_growth for r in rows if r.yoy_revenue_growth is not None]
+    assert abs(sum(growth) / len(growth) - 0.05) < 3 * 0.06 / math.sqrt(len(growth))
+    filled = [r for r in rows if r.is_filled]
+    assert all(200 <= r.total_orders <= 899 for r in filled)
+    again = {(r.region, r.kpi_date): r for r in kpis.run_regional_daily_kpis_synthetic(spark, d).collect()}
+    assert all(again[(r.region, r.kpi_date)] == r for r in rows)
