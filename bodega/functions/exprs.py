@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bodega.session import ensure_checkpoint_dir
+
 #: Exact type used to add money before rounding: sums do not depend on the
 #: order in which partitions are combined.
 MONEY_SUM = "decimal(38,4)"
@@ -41,16 +43,22 @@ def vocabulary(df: DataFrame, cols: Sequence[str], max_rows: int = 10_000) -> li
     return [tuple(r) for r in rows]
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = 200_000,
+                       materialize: bool = False) -> DataFrame:
     """Broadcast hint for a derived join side after checking its row count.
 
-    The check is a job of its own (for an aggregate, one extra scan of the
-    grouped columns); nothing is cached, so repeated calls, as in a stream's
-    micro-batches, hold no memory.  A side over ``max_rows`` gets no hint and
-    the planner joins by shuffle, with adaptive skew splitting.  File-backed
-    lookup tables need no call: the planner broadcasts them from their file
-    size.
+    With ``materialize`` the side is first written once with
+    ``DataFrame.checkpoint`` (to the session's checkpoint folder), so the
+    check and every later use read that small result instead of recomputing
+    it; callers that join the side more than once want this.  Without it the
+    check is a job of its own and nothing is kept, which suits a stream's
+    micro-batches.  A side over ``max_rows`` gets no hint and the planner
+    joins by shuffle, with adaptive skew splitting.  File-backed lookup
+    tables need no call: the planner broadcasts them from their file size.
     """
+    if materialize:
+        ensure_checkpoint_dir(df.sparkSession)
+        df = df.checkpoint(eager=True)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

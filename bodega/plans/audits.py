@@ -215,8 +215,8 @@ def audit_trade_promos(promos: DataFrame) -> DataFrame:
 
 
 def _row_rules(df: DataFrame, ids: list[str], rules: list[tuple[str, Column]]) -> DataFrame:
-    hits = F.filter(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name))
-                              for name, cond in rules]), lambda x: x.isNotNull())
+    hits = F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name))
+                                     for name, cond in rules]))
     return df.select(*ids, F.explode(hits).alias("rule"))
 
 
@@ -257,10 +257,12 @@ def audit_pos_activity(pos: DataFrame, centers: DataFrame, brands: DataFrame,
 
 
 def quarantine_pos(pos: DataFrame, centers: DataFrame, brands: DataFrame,
-                   regions: DataFrame) -> DataFrame:
+                   regions: DataFrame, materialize: bool = False) -> DataFrame:
     """Every purchase row with ``reasons``, the sorted rules it breaks (empty
     for a clean row).  Label reasons come from the small table of label
-    groups that break a rule, broadcast when its size allows."""
+    groups that break a rule, broadcast when its size allows; with
+    ``materialize`` that table is computed once and checkpointed, for callers
+    that use the result more than once."""
     g = pos_label_groups(pos, centers, brands, regions)
     bad = g.where((F.col("brand_known") == F.lit(False)) | (F.col("region_known") == F.lit(False))
                   | (F.col("dc_known") == F.lit(False))) \
@@ -269,15 +271,15 @@ def quarantine_pos(pos: DataFrame, centers: DataFrame, brands: DataFrame,
                    (F.col("brand_known") == F.lit(False)).alias("_bu"),
                    (F.col("region_known") == F.lit(False)).alias("_ru"),
                    (F.col("dc_known") == F.lit(False)).alias("_do"))
-    j = pos.join(broadcast_if_small(bad), F.col("brand").eqNullSafe(F.col("_gb"))
+    j = pos.join(broadcast_if_small(bad, materialize=materialize), F.col("brand").eqNullSafe(F.col("_gb"))
                  & F.col("region").eqNullSafe(F.col("_gr")) & F.col("dc_id").eqNullSafe(F.col("_gd")),
                  "left")
-    reasons = F.filter(F.array(
+    reasons = F.array_compact(F.array(
         F.when(F.col("_bu") == F.lit(True), F.lit("brand_unknown")),
         F.when(F.col("category").isNull(), F.lit("category_null")),
         F.when(F.col("_do") == F.lit(True), F.lit("dc_orphan")),
         F.when(F.col("_ru") == F.lit(True), F.lit("region_unknown")),
-        F.when(F.col("units_purchased") < 0, F.lit("units_negative"))), lambda x: x.isNotNull())
+        F.when(F.col("units_purchased") < 0, F.lit("units_negative"))))
     return j.select(*pos.columns, reasons.alias("reasons"))
 
 
@@ -358,7 +360,7 @@ def run_quarantine_pos_activity(spark: SparkSession, data_dir: str,
     """
     pos, centers, brands, regions = _read(spark, data_dir, "pos_activity", "dist_centers",
                                           "brand_catalog", "sales_regions")
-    checked = quarantine_pos(pos, centers, brands, regions)
+    checked = quarantine_pos(pos, centers, brands, regions, materialize=True)
     publish_table(spark, checked.where(F.size("reasons") == 0).drop("reasons"),
                   "pos_activity_clean", namespace)
     return publish_table(spark, checked.where(F.size("reasons") > 0), "pos_activity_quarantine",
