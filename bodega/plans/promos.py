@@ -23,6 +23,11 @@ def run_promo_matched_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return promotions.promo_matched_volume(pos, promos)
 
 
+def run_promo_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    pos, promos = _inputs(spark, data_dir)
+    return promotions.promo_uplift(pos, promos)
+
+
 def run_regional_promo_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     pos, promos = _inputs(spark, data_dir)
     return promotions.regional_promo_coverage(pos, promos)
@@ -64,3 +69,31 @@ SELECT region, CAST(date_trunc('month', activity_date) AS DATE) AS month,
        count(*) FILTER (WHERE covered) / count(*) AS covered_share
 FROM c GROUP BY ALL
 """
+
+PROMO_UPLIFT_SQL = f"""
+WITH w AS (SELECT promo_id, region, target_channel, target_brand, 'live' AS phase,
+                  start_date AS ws, end_date AS we FROM trade_promos
+           UNION ALL
+           SELECT promo_id, region, target_channel, target_brand, 'before',
+                  CASE WHEN end_date >= start_date
+                       THEN CAST(start_date - INTERVAL (datediff('day', start_date, end_date) + 1) DAY AS DATE) END,
+                  CASE WHEN end_date >= start_date THEN CAST(start_date - INTERVAL 1 DAY AS DATE) END
+           FROM trade_promos),
+v AS (SELECT w.promo_id, w.phase, count(p.activity_date) AS r, coalesce(sum(p.units_purchased), 0) AS u
+      FROM w LEFT JOIN pos_activity p
+        ON w.ws <= p.activity_date AND p.activity_date <= w.we
+       AND (w.region = p.region OR w.region = 'ALL')
+       AND (w.target_channel = p.channel OR w.target_channel = 'ALL')
+       AND (w.target_brand = p.brand OR w.target_brand = 'ALL')
+      GROUP BY ALL),
+a AS (SELECT promo_id,
+             sum(r) FILTER (WHERE phase = 'live') AS lr, sum(u) FILTER (WHERE phase = 'live') AS lu,
+             sum(r) FILTER (WHERE phase = 'before') AS br, sum(u) FILTER (WHERE phase = 'before') AS bu
+      FROM v GROUP BY promo_id)
+SELECT promo_id, CAST(lr AS BIGINT) AS live_rows, CAST(lu AS BIGINT) AS live_units,
+       CAST(br AS BIGINT) AS before_rows, CAST(bu AS BIGINT) AS before_units,
+       CAST(lu AS DOUBLE) / nullif(lr, 0) AS live_units_per_row,
+       CAST(bu AS DOUBLE) / nullif(br, 0) AS before_units_per_row,
+       (CAST(lu AS DOUBLE) / nullif(lr, 0)) / nullif(CAST(bu AS DOUBLE) / nullif(br, 0), 0) - 1 AS uplift
+FROM a
+"""

@@ -15,6 +15,7 @@ CASES = [
     ("match_promotions", promos.run_match_promotions, promos.MATCH_PROMOTIONS_SQL),
     ("promo_matched_volume", promos.run_promo_matched_volume, promos.PROMO_MATCHED_VOLUME_SQL),
     ("regional_promo_coverage", promos.run_regional_promo_coverage, promos.REGIONAL_PROMO_COVERAGE_SQL),
+    ("promo_uplift", promos.run_promo_uplift, promos.PROMO_UPLIFT_SQL),
 ]
 
 POS = ("activity_date date, pos_id string, dc_id string, region string, channel string, brand string, "
