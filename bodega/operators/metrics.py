@@ -46,6 +46,37 @@ def outlet_activity(pos: DataFrame, group: str = "region", date_col: str = "acti
                           F.coalesce(F.col("new_pos"), F.lit(0)).cast("long").alias("new_pos")))
 
 
+def outlet_churn(pos: DataFrame, group: str = "region", date_col: str = "activity_date",
+                 outlet: str = "pos_id") -> DataFrame:
+    """Per group and month with activity: active outlets, outlets also active
+    the month before (retained), outlets active the month before but not in
+    this one (churned) and churned / active the month before.
+
+    Works on distinct (group, month, outlet) triples, so its joins are bounded
+    by outlets x months whatever the number of purchases."""
+    seen = (pos.where(F.col(outlet).isNotNull() & F.col(date_col).isNotNull())
+               .select(group, F.trunc(date_col, "month").alias("month"), outlet).distinct())
+    cur = seen.select(F.col(group).alias("_g"), F.col("month").alias("_m"), F.col(outlet).alias("_o"))
+    prev = seen.select(F.col(group).alias("_pg"), F.add_months("month", 1).alias("_pm"),
+                       F.col(outlet).alias("_po"))
+    cond = (F.col("_g").eqNullSafe(F.col("_pg")) & (F.col("_m") == F.col("_pm"))
+            & (F.col("_o") == F.col("_po")))
+    j = cur.join(prev, cond, "full_outer").select(
+        F.when(F.col("_o").isNotNull(), F.col("_g")).otherwise(F.col("_pg")).alias(group),
+        F.coalesce("_m", "_pm").alias("month"),
+        F.col("_o").isNotNull().alias("_c"), F.col("_po").isNotNull().alias("_p"))
+    agg = j.groupBy(group, "month").agg(
+        F.count_if("_c").alias("active_outlets"),
+        F.count_if(F.col("_c") & F.col("_p")).alias("retained_outlets"),
+        F.count_if(~F.col("_c") & F.col("_p")).alias("churned_outlets"),
+        F.count_if("_p").alias("_prev_active"))
+    return agg.where(F.col("active_outlets") > 0).select(
+        group, "month", F.col("active_outlets").cast("long"), F.col("retained_outlets").cast("long"),
+        F.col("churned_outlets").cast("long"),
+        F.try_divide(F.col("churned_outlets").cast("double"), F.col("_prev_active").cast("double"))
+         .alias("churn_rate"))
+
+
 def approx_outlets(pos: DataFrame, group: str = "region", date_col: str = "activity_date",
                    outlet: str = "pos_id", rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct outlets per group and day."""

@@ -13,6 +13,10 @@ def run_outlet_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.outlet_activity(read_table(spark, data_dir, "pos_activity"))
 
 
+def run_outlet_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.outlet_churn(read_table(spark, data_dir, "pos_activity"))
+
+
 def run_approx_active_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.approx_outlets(read_table(spark, data_dir, "pos_activity"))
 
@@ -31,3 +35,19 @@ FROM (SELECT region, activity_date, count(*) AS n FROM s GROUP BY ALL) a
 LEFT JOIN (SELECT region, activity_date, count(*) AS n FROM f GROUP BY ALL) n
   ON n.region IS NOT DISTINCT FROM a.region AND n.activity_date = a.activity_date
 """
+
+OUTLET_CHURN_SQL = """
+WITH s AS (SELECT DISTINCT region, CAST(date_trunc('month', activity_date) AS DATE) AS month, pos_id
+           FROM pos_activity WHERE pos_id IS NOT NULL AND activity_date IS NOT NULL),
+p AS (SELECT region, CAST(month + INTERVAL 1 MONTH AS DATE) AS month, pos_id FROM s),
+j AS (SELECT coalesce(s.region, p.region) AS region, coalesce(s.month, p.month) AS month,
+             s.pos_id IS NOT NULL AS c, p.pos_id IS NOT NULL AS pv
+      FROM s FULL OUTER JOIN p ON s.region IS NOT DISTINCT FROM p.region AND s.month = p.month
+                              AND s.pos_id = p.pos_id)
+SELECT region, month, CAST(count(*) FILTER (WHERE c) AS BIGINT) AS active_outlets,
+       CAST(count(*) FILTER (WHERE c AND pv) AS BIGINT) AS retained_outlets,
+       CAST(count(*) FILTER (WHERE NOT c AND pv) AS BIGINT) AS churned_outlets,
+       CAST(count(*) FILTER (WHERE NOT c AND pv) AS DOUBLE) / nullif(count(*) FILTER (WHERE pv), 0)
+           AS churn_rate
+FROM j GROUP BY ALL HAVING count(*) FILTER (WHERE c) > 0
+"""

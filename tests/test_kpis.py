@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from bodega.plans import kpis
+from bodega.plans import kpis, outlets
 from conftest import assert_same_rows, duck, scale_dir
 
 CASES = [
@@ -18,6 +18,8 @@ CASES = [
     ("regional_fill_rate", kpis.run_regional_fill_rate, kpis.REGIONAL_FILL_RATE_SQL),
     ("regional_daily_kpis_computed", kpis.run_regional_daily_kpis_computed,
      kpis.REGIONAL_DAILY_KPIS_COMPUTED_SQL),
+    ("outlet_activity", outlets.run_outlet_activity, outlets.OUTLET_ACTIVITY_SQL),
+    ("outlet_churn", outlets.run_outlet_churn, outlets.OUTLET_CHURN_SQL),
 ]
 
 
