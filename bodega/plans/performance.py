@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bodega.functions.exprs import MONEY_SUM, round_even
+from bodega.operators.lookups import last_wins
 from bodega.operators.regional import group_members
 from bodega.sources.tables import read_table
 
@@ -55,6 +56,28 @@ def center_service_level(sales: DataFrame) -> DataFrame:
         F.try_divide(F.col("_fw"), F.col("orders_delivered").cast("double")).alias("fill_rate_pct"))
 
 
+def center_capacity_use(sales: DataFrame, centers: DataFrame) -> DataFrame:
+    """Per center and month: units sold against the center's monthly
+    capacity (its last-wins row by ``updated_at`` then ``dc_code``).
+    ``capacity_use`` is NULL when the center is absent or its capacity is 0
+    or missing.  Sales are summed per (center, month) before the lookup."""
+    capacity = last_wins(centers, "dc_id", ["monthly_capacity_units"], ["updated_at", "dc_code"])
+    units = (sales.where(F.col("sale_date").isNotNull())
+                  .groupBy("dc_id", F.trunc("sale_date", "month").alias("month"))
+                  .agg(F.sum("units_sold").alias("units_sold")))
+    j = units.join(capacity, "dc_id", "left")
+    cap = F.col("monthly_capacity_units")
+    return j.select("dc_id", "month", F.col("units_sold").cast("long"),
+                    cap.cast("long").alias("monthly_capacity_units"),
+                    F.when(cap != 0, F.col("units_sold").cast("double") / cap.cast("double"))
+                     .alias("capacity_use"))
+
+
+def run_center_capacity_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    return center_capacity_use(read_table(spark, data_dir, "daily_sales"),
+                               read_table(spark, data_dir, "dist_centers"))
+
+
 def run_regional_gross_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     return regional_gross_margin(read_table(spark, data_dir, "daily_sales"),
                                  read_table(spark, data_dir, "dist_centers"))
@@ -96,3 +119,14 @@ SELECT dc_id, CAST(date_trunc('month', sale_date) AS DATE) AS month,
            AS fill_rate_pct
 FROM daily_sales WHERE sale_date IS NOT NULL GROUP BY ALL
 """
+
+CENTER_CAPACITY_USE_SQL = """
+WITH c AS (SELECT dc_id, arg_max_null(monthly_capacity_units, (updated_at, dc_code)) AS cap
+           FROM dist_centers GROUP BY dc_id),
+u AS (SELECT dc_id, CAST(date_trunc('month', sale_date) AS DATE) AS month, sum(units_sold) AS units
+      FROM daily_sales WHERE sale_date IS NOT NULL GROUP BY ALL)
+SELECT u.dc_id, u.month, CAST(u.units AS BIGINT) AS units_sold,
+       CAST(c.cap AS BIGINT) AS monthly_capacity_units,
+       CASE WHEN c.cap <> 0 THEN CAST(u.units AS DOUBLE) / c.cap END AS capacity_use
+FROM u LEFT JOIN c USING (dc_id)
+"""

@@ -11,6 +11,7 @@ from conftest import scale_dir
 CASES = [
     ("regional_gross_margin", performance.run_regional_gross_margin, performance.REGIONAL_GROSS_MARGIN_SQL),
     ("center_service_level", performance.run_center_service_level, performance.CENTER_SERVICE_LEVEL_SQL),
+    ("center_capacity_use", performance.run_center_capacity_use, performance.CENTER_CAPACITY_USE_SQL),
 ]
 
 
