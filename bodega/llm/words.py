@@ -71,3 +71,34 @@ def shingles(words: np.ndarray) -> np.ndarray:
 def shingle_set(text: str | None) -> np.ndarray:
     """The distinct shingles of a whole text, sorted."""
     return np.unique(shingles(word_hashes(text)[0]))
+
+
+def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` neighbouring values."""
+    if len(values) < width:
+        return values[:0]
+    reach = 1
+    while 2 * reach <= width:
+        values = np.minimum(values[:-reach], values[reach:])
+        reach *= 2
+    rest = width - reach
+    return np.minimum(values[:-rest], values[rest:]) if rest else values
+
+
+def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last position of each stretch of equal neighbours."""
+    if not len(values):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    cuts = np.flatnonzero(values[1:] != values[:-1]) + 1
+    return np.concatenate([[0], cuts]), np.concatenate([cuts - 1, [len(values) - 1]])
+
+
+def merged(spans: list) -> list[tuple[int, int]]:
+    """Half-open spans in order, those that touch or overlap joined."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted((int(a), int(b)) for a, b in spans):
+        if out and start <= out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((start, end))
+    return out
