@@ -120,8 +120,8 @@ def article_text(lines: list[tuple[str, bool, bool]], neighbours: list[list[tupl
     """What is left of a page without the lines it shares with its neighbours.
 
     Lines that the page itself marks as its article stay even when shared:
-    articles quote each other.  A neighbour that shares most of the main text
-    is another address of the same article and proves nothing, so it is passed
+    articles quote each other.  A neighbour that shares three quarters of the
+    main text is another address of the same article and proves nothing, so it is passed
     over.
     """
     texts = [x[0] for x in lines]
@@ -132,7 +132,7 @@ def article_text(lines: list[tuple[str, bool, bool]], neighbours: list[list[tupl
     shared: set[int] = set()
     for other in neighbours:
         same = common_lines(texts, [x[0] for x in other])
-        if 2 * sum(len(texts[i]) for i in same & body) < size:
+        if 4 * sum(len(texts[i]) for i in same & body) < 3 * size:
             shared |= {i for i in same if not lines[i][1]}
     return "\n\n".join(texts[i] for i in sorted(body - shared))
 

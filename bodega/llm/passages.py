@@ -112,13 +112,13 @@ def cut_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """
     rest = docs.drop("cut_words", "cut_spans")
     keyed = rest.where("doc_id is not null").select("doc_id", "text")
-    spans = repeated_stretches(spark, keyed)
+    spans = repeated_stretches(spark, keyed).withColumnRenamed("spans", "_repeats")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema)
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts, counts, places = [], [], []
-            for text, found in zip(batch["text"], batch["spans"], strict=True):
+            for text, found in zip(batch["text"], batch["_repeats"], strict=True):
                 cut = merged([(s["start"], s["end"]) for s in found]) if found is not None else []
                 if cut and text:
                     _, starts, _ = word_hashes(text)
@@ -133,9 +133,9 @@ def cut_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
                 texts.append(text)
                 counts.append(sum(b - a for a, b in cut))
                 places.append([{"start": a, "end": b} for a, b in cut])
-            yield batch.drop(columns="spans").assign(text=texts, cut_words=counts, cut_spans=places)
+            yield batch.drop(columns="_repeats").assign(text=texts, cut_words=counts, cut_spans=places)
 
-    return rest.join(spans, "doc_id", "left").select(*rest.columns, "spans").mapInPandas(
+    return rest.join(spans, "doc_id", "left").mapInPandas(
         rows, fields + ", cut_words int, cut_spans array<struct<start:int,end:int>>")
 
 
