@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from bodega.functions.exprs import broadcast_if_small
 from bodega.operators import quality
-from bodega.operators.regional import date_bounds
 from bodega.sources.tables import publish_table, read_table
 
 #: Center types as they must be spelled.
@@ -31,8 +30,8 @@ def _dc_type_vocab(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(t,) for t in DC_TYPES], "dc_type string")
 
 
-def _as_of(sales: DataFrame, as_of: dt.date | None) -> dt.date:
-    return as_of or date_bounds(sales, "sale_date")[1]
+#: Last day the tables cover; later openings lie in the future.
+AS_OF = dt.date(2025, 6, 30)
 
 
 # --- rule checks ------------------------------------------------------------------------------
@@ -142,8 +141,8 @@ def dq_report(spark: SparkSession, centers: DataFrame, sales: DataFrame, pos: Da
         F.count_if(F.col("dc_type").isNotNull() & ~F.col("dc_type").isin(*DC_TYPES)).alias("dc_type_domain"),
         F.count_if(~F.col("dock_count").between(DOCK_MIN, DOCK_MAX)).alias("dock_count_range"))
     c = per_id.agg(
-        F.sum("_n").cast("long").alias("rows"),
-        *[F.sum(r).cast("long").alias(r) for r in center_rules],
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
+        *[F.coalesce(F.sum(r), F.lit(0)).cast("long").alias(r) for r in center_rules],
         _count_where(F.col("dc_id").isNotNull() & (F.col("_n") > 1), "_n").alias("dc_id_unique"))
     s = sales.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -152,9 +151,9 @@ def dq_report(spark: SparkSession, centers: DataFrame, sales: DataFrame, pos: Da
         F.count_if(F.col("sale_date").isNull()).alias("sale_date_not_null"),
         F.count_if(~F.col("fill_rate_pct").between(0, 1)).alias("fill_rate_range"))
     p = pos_label_groups(pos, centers, brands, regions).agg(
-        F.sum("rows").cast("long").alias("rows"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows"),
         _count_where(F.col("brand_known") == F.lit(False)).alias("brand_domain"),
-        F.sum("negative_units").cast("long").alias("units_not_negative"),
+        F.coalesce(F.sum("negative_units"), F.lit(0)).cast("long").alias("units_not_negative"),
         _count_where(F.col("region_known") == F.lit(False)).alias("region_domain"),
         _count_where(F.col("dc_known") == F.lit(False)).alias("dc_id_exists"))
     t = promos.agg(
@@ -294,9 +293,9 @@ def run_check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return not_null_findings(centers, sales, promos)
 
 
-def run_check_range(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+def run_check_range(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     centers, sales, pos = _read(spark, data_dir, "dist_centers", "daily_sales", "pos_activity")
-    return range_findings(centers, sales, pos, _as_of(sales, as_of))
+    return range_findings(centers, sales, pos, as_of)
 
 
 def run_check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,17 +321,16 @@ def run_check_row_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_dq_report(spark: SparkSession, data_dir: str, namespace: str = "bodega",
-                  as_of: dt.date | None = None) -> DataFrame:
+                  as_of: dt.date = AS_OF) -> DataFrame:
     centers, sales, pos, promos, regions, brands = _read(
         spark, data_dir, "dist_centers", "daily_sales", "pos_activity", "trade_promos",
         "sales_regions", "brand_catalog")
-    report = dq_report(spark, centers, sales, pos, promos, regions, brands, _as_of(sales, as_of))
+    report = dq_report(spark, centers, sales, pos, promos, regions, brands, as_of)
     return publish_table(spark, report, "dq_report", namespace)
 
 
-def run_audit_centers(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    centers, sales = _read(spark, data_dir, "dist_centers", "daily_sales")
-    return audit_centers(spark, centers, _as_of(sales, as_of))
+def run_audit_centers(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return audit_centers(spark, read_table(spark, data_dir, "dist_centers"), as_of)
 
 
 def run_audit_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,8 @@ SCALE_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
     "spark.sql.parquet.aggregatePushdown": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -70,5 +72,6 @@ def stream_location(spark: SparkSession, job: str, source: str) -> str:
     Keyed by the source path so that two sources never share progress or
     sink files, while a rerun over the same source resumes where it stopped.
     """
-    digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    place = source if "://" in source else os.path.abspath(source.removeprefix("file:"))
+    digest = hashlib.sha1(place.encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/streams/{job}-{digest}"

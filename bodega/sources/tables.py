@@ -115,13 +115,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, row_ref: bool = Fa
     """Read one raw table with its declared schema.
 
     With ``row_ref`` the result also carries :data:`ROW_REF`,
-    ``"<file>#<row index>"``: a stable identity for tables without a key, so
+    ``"<path from the table on>#<row index>"``: a stable identity for tables without a key, so
     exact copies stay distinct and picks do not depend on task splits.
     """
     raw = spark.read.parquet(table_path(data_dir, name))
     if not row_ref:
         return conform_schema(raw, SCHEMAS[name])
-    ref = F.concat_ws("#", F.col("_metadata.file_name"),
+    ref = F.concat_ws("#", F.regexp_extract("_metadata.file_path", rf"({name}\.parquet(?:/.*)?)$", 1),
                       F.col("_metadata.row_index").cast("string"))
     with_ref = _schema(*[(f.name, f.dataType) for f in SCHEMAS[name].fields], (ROW_REF, S))
     return conform_schema(raw.select("*", ref.alias(ROW_REF)), with_ref)

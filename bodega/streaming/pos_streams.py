@@ -22,8 +22,6 @@ update is ever written twice.  Readers take the latest version of each key.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,7 +30,7 @@ from pyspark.errors import AnalysisException
 from bodega.functions.exprs import MONEY_SUM
 from bodega.plans.audits import quarantine_pos
 from bodega.session import stream_location
-from bodega.sources.tables import SCHEMAS, conform_schema, read_table
+from bodega.sources.tables import SCHEMAS, conform_schema, read_table, table_path
 
 
 def purchase_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
@@ -84,10 +82,13 @@ REGIONAL_SCHEMA = "region string, activity_date date, pos_rows bigint, units big
 
 
 def regional_daily(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
-                   allowed_lateness: str = "30 days", file_glob: str = "*.parquet",
+                   allowed_lateness: str = "31 days", file_glob: str = "*.parquet",
                    max_files_per_trigger: int = 1000) -> DataFrame:
     """Running purchase totals per region and activity date; returns the
-    latest totals per key."""
+    latest totals per key.
+
+    Event time is the start of the activity date, so ``allowed_lateness`` is
+    one day longer than the 30 days a row may arrive after that date ends."""
     s = purchase_stream(spark, source_dir, file_glob, max_files_per_trigger).withColumn(
         "event_time", F.col("activity_date").cast("timestamp"))
     totals = (s.withWatermark("event_time", allowed_lateness)
@@ -174,35 +175,41 @@ def clean_rows(spark: SparkSession, sink: str) -> DataFrame:
 
 #: Bumped when a job's sink or state layout changes, so a new layout never
 #: resumes from an old checkpoint.
-LAYOUT_VERSION = "v1"
+LAYOUT_VERSION = "v2"
+
 
+def _locations(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str, str]:
+    """The purchase table, the job's sink and its checkpoint.
 
-def _locations(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
-    base = stream_location(spark, f"{job}-{LAYOUT_VERSION}", os.path.join(data_dir, "pos_activity.parquet"))
-    return f"{base}/sink", f"{base}/checkpoint"
+    The table is named by a pattern, since a stream takes a plain path for a
+    folder only; the pattern matches a single file as well as a folder of parts.
+    """
+    source = table_path(data_dir, "pos_activity")
+    base = stream_location(spark, f"{job}-{LAYOUT_VERSION}", source)
+    return source.replace("pos_activity.parquet", "pos_activity.[p]arquet"), f"{base}/sink", f"{base}/checkpoint"
 
 
 def run_stream_ingest_pos_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    sink, ckpt = _locations(spark, "ingest_pos_activity", data_dir)
-    return ingest(spark, data_dir, sink, ckpt, "pos_activity.parquet")
+    source, sink, ckpt = _locations(spark, "ingest_pos_activity", data_dir)
+    return ingest(spark, source, sink, ckpt)
 
 
 def run_stream_pos_regional_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    sink, ckpt = _locations(spark, "pos_regional_daily", data_dir)
-    return regional_daily(spark, data_dir, sink, ckpt, file_glob="pos_activity.parquet")
+    source, sink, ckpt = _locations(spark, "pos_regional_daily", data_dir)
+    return regional_daily(spark, source, sink, ckpt)
 
 
 def run_stream_new_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
-    sink, ckpt = _locations(spark, "new_outlets", data_dir)
-    return new_outlets(spark, data_dir, sink, ckpt, "pos_activity.parquet")
+    source, sink, ckpt = _locations(spark, "new_outlets", data_dir)
+    return new_outlets(spark, source, sink, ckpt)
 
 
 def run_stream_pos_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    sink, ckpt = _locations(spark, "pos_quarantine", data_dir)
+    source, sink, ckpt = _locations(spark, "pos_quarantine", data_dir)
     centers = read_table(spark, data_dir, "dist_centers")
     brands = read_table(spark, data_dir, "brand_catalog")
     regions = read_table(spark, data_dir, "sales_regions")
-    return quarantine(spark, data_dir, sink, ckpt, centers, brands, regions, "pos_activity.parquet")
+    return quarantine(spark, source, sink, ckpt, centers, brands, regions)
 
 
 STREAM_POS_REGIONAL_DAILY_SQL = """

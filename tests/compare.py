@@ -4,6 +4,7 @@ multiset comparison of a Spark result with an expected frame."""
 from __future__ import annotations
 
 import math
+import os
 
 import duckdb
 import pandas as pd
@@ -11,6 +12,11 @@ import pandas as pd
 from bodega.sources.tables import RAW_TABLES, table_path
 
 
+def scale_dir(name: str) -> str:
+    """Folder of the test tables at one scale."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")

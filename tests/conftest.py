@@ -1,5 +1,4 @@
-"""Shared fixtures: one local Spark session, the test-data folder and a
-DuckDB connection with views named after the tables."""
+"""Shared fixture: one local Spark session."""
 
 from __future__ import annotations
 
@@ -9,15 +8,6 @@ import tempfile
 import pytest
 
 from bodega.session import build_session
-from compare import assert_same_rows, duck
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def scale_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +21,3 @@ def spark():
         session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
-
-
-__all__ = ["assert_same_rows", "duck", "scale_dir", "data_root"]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bodega.plans import audits
-from conftest import assert_same_rows, duck, scale_dir
+from compare import assert_same_rows, duck, scale_dir
 
 CASES = [
     ("check_not_null", audits.run_check_not_null, audits.CHECK_NOT_NULL_SQL),

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from bodega.operators import defects, lookups, synthesis
 from bodega.plans import centers
-from compare import assert_same_rows, duck
-from conftest import scale_dir
+from compare import assert_same_rows, duck, scale_dir
 
 CASES = [
     ("valid_center_keys", centers.run_valid_center_keys, centers.VALID_CENTER_KEYS_SQL),

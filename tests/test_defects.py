@@ -8,7 +8,7 @@ from bodega.operators import defects as dfx
 from bodega.operators import quality
 from bodega.plans import datasets, injections
 from bodega.sources.tables import ROW_REF, read_table, read_with_order
-from conftest import scale_dir
+from compare import scale_dir
 
 
 def _diff_codes(before, after, col):

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from bodega.operators import metrics, synthesis
 from bodega.plans import demand
-from compare import assert_same_rows, duck
-from conftest import scale_dir
+from compare import assert_same_rows, duck, scale_dir
 
 CASES = [
     ("seasonal_indices", demand.run_seasonal_indices, demand.SEASONAL_INDICES_SQL),

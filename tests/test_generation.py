@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bodega.functions import draws
 from bodega.plans import datasets, generation
 from bodega.sources.tables import read_table, read_with_order
-from conftest import scale_dir
+from compare import scale_dir
 
 
 def _share_ok(hits: int, n: int, p: float) -> bool:

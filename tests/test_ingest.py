@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from bodega.plans import ingest
 from bodega.sources import tables
-from compare import assert_same_rows, duck
-from conftest import scale_dir
+from compare import assert_same_rows, duck, scale_dir
 
 
 @pytest.mark.parametrize("name,job,sql", [

@@ -95,7 +95,7 @@ def test_synthetic_fill_draws_stay_in_bounds_and_depend_only_on_key(spark):
 def test_synthetic_kpis_draw_stand_ins_within_bounds(spark):
     import math
 
-    from conftest import scale_dir
+    from compare import scale_dir
     d = scale_dir("sf0.1")
     rows = kpis.run_regional_daily_kpis_synthetic(spark, d).collect()
     assert len(rows) >= 1000

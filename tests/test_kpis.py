@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from bodega.plans import kpis, outlets
-from conftest import assert_same_rows, duck, scale_dir
+from compare import assert_same_rows, duck, scale_dir
 
 CASES = [
     ("regional_daily_kpis", kpis.run_regional_daily_kpis, kpis.REGIONAL_DAILY_KPIS_SQL),

@@ -5,8 +5,7 @@ from __future__ import annotations
 import pytest
 
 from bodega.plans import performance
-from compare import assert_same_rows, duck
-from conftest import scale_dir
+from compare import assert_same_rows, duck, scale_dir
 
 CASES = [
     ("regional_gross_margin", performance.run_regional_gross_margin, performance.REGIONAL_GROSS_MARGIN_SQL),

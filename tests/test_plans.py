@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from bodega.plans import audits, demand, kpis, outlets, promos
-from conftest import scale_dir
+from compare import scale_dir
 
 JOBS = {
     "regional_daily_kpis": lambda s, d: kpis.regional_daily_kpis(*kpis._inputs(s, d)),

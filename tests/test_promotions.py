@@ -8,8 +8,7 @@ import pytest
 
 from bodega.operators import promotions
 from bodega.plans import promos
-from compare import assert_same_rows, duck
-from conftest import scale_dir
+from compare import assert_same_rows, duck, scale_dir
 
 CASES = [
     ("match_promotions", promos.run_match_promotions, promos.MATCH_PROMOTIONS_SQL),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bodega.operators import regional
 from bodega.plans import audits
 from bodega.sources.tables import read_table
-from conftest import scale_dir
+from compare import scale_dir
 
 SKEW_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",

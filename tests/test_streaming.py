@@ -14,10 +14,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bodega.plans import audits
-from bodega.sources.tables import read_table
+from bodega.sources.tables import read_table, table_path
 from bodega.streaming import pos_streams
-from compare import assert_same_rows, duck
-from conftest import scale_dir
+from compare import assert_same_rows, duck, scale_dir
 
 CHUNKS = 4
 
@@ -81,3 +80,18 @@ def test_stream_quarantine_equals_batch_quarantine(spark, landing_chunks):
     got = _run_in_two_steps(spark, landing_chunks, lambda src, s, c: pos_streams.quarantine(
         spark, src, s, c, centers, brands, regions, max_files_per_trigger=1))
     assert_same_rows(got, duck(d).execute(audits.QUARANTINE_POS_ACTIVITY_SQL).df())
+
+
+def test_jobs_read_a_table_stored_as_a_folder(spark, tmp_path):
+    single = scale_dir("sf0.001")
+    for name in ("dist_centers", "brand_catalog", "sales_regions"):
+        os.symlink(table_path(single, name), table_path(str(tmp_path), name))
+    rows = read_table(spark, single, "pos_activity")
+    spark.read.parquet(table_path(single, "pos_activity")).repartition(3).write.parquet(
+        table_path(str(tmp_path), "pos_activity"))
+    jobs = pos_streams
+    assert jobs.run_stream_ingest_pos_activity(spark, str(tmp_path)).count() == rows.count()
+    for job in (jobs.run_stream_pos_regional_daily, jobs.run_stream_new_outlets, jobs.run_stream_pos_quarantine):
+        whole, parts = job(spark, single), job(spark, str(tmp_path))
+        assert whole.count() > 0
+        assert whole.exceptAll(parts).count() == 0 and parts.exceptAll(whole).count() == 0
