@@ -4,7 +4,8 @@ Each 200-byte window is filed under its smallest 32-byte gram, so equal
 windows always meet, and neighbouring windows with the same gram travel as one
 run.  Most runs are settled as a whole: a gram seen once has no repeated
 window, and a run whose complete bytes recur is repeated throughout.  Only
-where equal grams have different surroundings are single windows compared.
+where equal grams have different surroundings are smaller blocks compared, by
+the bytes that all windows of a block share, and then single windows.
 """
 
 from __future__ import annotations
@@ -20,12 +21,12 @@ from pyspark.sql import functions as F
 from bodega.llm.tables import read_table, settled
 from bodega.llm.words import Bytes, merged, runs, sliding_min
 
-LENGTH, GRAM = 200, 32
+LENGTH, GRAM, BLOCK = 200, 32, 16
 PLACE = np.uint64((1 << 28) - 1)
 
 
-def window_runs(data: Bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First and last window start of each run, its gram's hash and the hash of all its bytes.
+def window_runs(data: Bytes) -> tuple[np.ndarray, ...]:
+    """First and last window start of each run, its gram's place and hash, the hash of all its bytes.
 
     Windows of a run share the place of their smallest gram (the leftmost of
     equal ones), so a run spans fewer than 200 starts and equal windows at
@@ -36,7 +37,7 @@ def window_runs(data: Bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     low = sliding_min((grams & ~PLACE) | at.astype(np.uint64), LENGTH - GRAM + 1)
     first, last = runs(low)
     place = (low[first] & PLACE).astype(np.int64)
-    return first, last, grams[place] if len(place) else grams[:0], data.hashes(first, last + LENGTH)
+    return first, last, place, grams[place] if len(place) else grams[:0], data.hashes(first, last + LENGTH)
 
 
 def as_bytes(text: str | None) -> bytes:
@@ -54,15 +55,42 @@ def document_runs(docs: DataFrame) -> DataFrame:
             for at in range(0, len(batch), 500):
                 part, made = batch.iloc[at:at + 500], []
                 for row, text in enumerate(part["text"]):
-                    first, last, gram, whole = window_runs(Bytes(as_bytes(text)))
+                    first, last, place, gram, whole = window_runs(Bytes(as_bytes(text)))
                     if len(first):
-                        made.append((np.full(len(first), row), first, last, gram.view(np.int64),
+                        made.append((np.full(len(first), row), first, last, place, gram.view(np.int64),
                                      whole.view(np.int64)))
                 if made:
-                    yield _joined(made, part["doc_id"].to_numpy(), ["first", "last", "gram", "whole"])
+                    yield _joined(made, part["doc_id"].to_numpy(), ["first", "last", "place", "gram", "whole"])
 
     kind = dict(docs.dtypes)["doc_id"]
-    return docs.mapInPandas(rows, f"doc_id {kind}, first int, last int, gram long, whole long")
+    return docs.mapInPandas(rows, f"doc_id {kind}, first int, last int, place int, gram long, whole long")
+
+
+def window_blocks(texts_with_runs: DataFrame) -> DataFrame:
+    """Short blocks of the listed runs with a hash of the bytes common to their windows.
+
+    Blocks are laid out from the run's gram, so equal windows lie in blocks
+    with equal common bytes; a block whose common bytes occur once holds no
+    repeated window.
+    """
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            made = []
+            for row, (text, found) in enumerate(zip(batch["text"], batch["runs"], strict=True)):
+                first, last, place = np.array([(r["first"], r["last"], r["place"]) for r in found]).T
+                low = (first - place) // BLOCK
+                count = (last - place) // BLOCK - low + 1
+                run = np.repeat(np.arange(len(first)), count)
+                step = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
+                start = place[run] + BLOCK * (low[run] + step)
+                common = Bytes(as_bytes(text)).hashes(start + BLOCK - 1, start + LENGTH)
+                made.append((np.full(len(run), row), np.maximum(start, first[run]),
+                             np.minimum(start + BLOCK - 1, last[run]), common.view(np.int64)))
+            if made:
+                yield _joined(made, batch["doc_id"].to_numpy(), ["first", "last", "common"])
+
+    kind = dict(texts_with_runs.dtypes)["doc_id"]
+    return texts_with_runs.mapInPandas(rows, f"doc_id {kind}, first int, last int, common long")
 
 
 def single_windows(texts_with_runs: DataFrame) -> DataFrame:
@@ -88,12 +116,17 @@ def repeated_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
                                        F.max("whole").alias("high")).where("n > 1"))
     shared = settled(spark, found.join(grams.select("gram", (F.col("low") != F.col("high")).alias("mixed")), "gram"))
     kinds = (shared.where("mixed").groupBy("gram", "whole")
-             .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("one")))
+             .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last", "place")).alias("one")))
     kinds = settled(spark, kinds)
     again = shared.where("not mixed").select("doc_id", "first", "last").union(
         shared.where("mixed").join(kinds.where("n > 1").select("gram", "whole"), ["gram", "whole"])
         .select("doc_id", "first", "last"))
-    listed = kinds.groupBy("one.doc_id").agg(F.collect_list(F.struct("one.first", "one.last")).alias("runs"))
+    listed = kinds.groupBy("one.doc_id").agg(
+        F.collect_list(F.struct("one.first", "one.last", "one.place")).alias("runs"))
+    blocks = settled(spark, window_blocks(docs.join(listed, "doc_id").select("doc_id", "text", "runs")))
+    twice = blocks.groupBy("common").agg(F.count("*").alias("n")).where("n > 1").select("common")
+    listed = (blocks.join(twice, "common").groupBy("doc_id")
+              .agg(F.collect_list(F.struct("first", "last")).alias("runs")))
     windows = single_windows(docs.join(listed, "doc_id").select("doc_id", "text", "runs"))
     repeats = windows.groupBy("bytes").agg(F.count("*").alias("n")).where("n > 1").select("bytes")
     alone = windows.join(repeats, "bytes").select("doc_id", F.col("start").alias("first"),
