@@ -123,7 +123,7 @@ def repeated_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
         .select("doc_id", "first", "last"))
     listed = kinds.groupBy("one.doc_id").agg(
         F.collect_list(F.struct("one.first", "one.last", "one.place")).alias("runs"))
-    blocks = settled(spark, window_blocks(docs.join(listed, "doc_id").select("doc_id", "text", "runs")))
+    blocks = window_blocks(docs.join(listed, "doc_id").select("doc_id", "text", "runs"))
     twice = blocks.groupBy("common").agg(F.count("*").alias("n")).where("n > 1").select("common")
     listed = (blocks.join(twice, "common").groupBy("doc_id")
               .agg(F.collect_list(F.struct("first", "last")).alias("runs")))
@@ -141,9 +141,9 @@ def strip_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     Strings are judged on the input as it stands: every copy goes, also inside
     one text.  Null texts count as empty; texts under 200 bytes stay whole.
-    Ids must be unique.
+    Ids must be unique; rows without one are left out.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text").where("doc_id is not null")
     spans = repeated_spans(spark, docs)
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

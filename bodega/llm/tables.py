@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bodega.session import ensure_checkpoint_dir
+from bodega.session import checkpoint_root
 
 #: Characters that separate words: space, tab, line feed, vertical tab, form feed, return.
 WORD_SPACE = " \t\n\x0b\x0c\r"
@@ -17,10 +19,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def settled(spark: SparkSession, frame: DataFrame) -> DataFrame:
-    """Write ``frame`` to the shared checkpoint folder and read it from there,
-    so later steps neither recompute it nor depend on one executor's disk."""
-    ensure_checkpoint_dir(spark)
-    return frame.checkpoint()
+    """Write ``frame`` as Parquet to the shared checkpoint folder and read it from there.
+
+    Later steps neither recompute it nor depend on one executor's disk, read
+    only the columns they need, and plan with its true size.  The files stay
+    until the checkpoint folder is cleaned.
+    """
+    place = f"{checkpoint_root(spark)}/settled-{uuid.uuid4().hex}"
+    frame.write.parquet(place)
+    return spark.read.schema(frame.schema).parquet(place)
 
 
 def held_out(doc_id: Column) -> Column:
