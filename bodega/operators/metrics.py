@@ -206,3 +206,17 @@ def forecast_backtest(sales: DataFrame, holdout_days: int = 28, key: str = "dc_i
     return (model.select(key).join(scores, key, "left")
                  .select(key, F.coalesce(F.col("scored_days"), F.lit(0)).cast("long").alias("scored_days"),
                          F.col("mape").cast("double")))
+
+
+def demand_anomalies(sales: DataFrame, threshold: float = 0.3, key: str = "dc_id",
+                     date_col: str = "sale_date", value: str = "orders_delivered") -> DataFrame:
+    """Rows whose value departs from the fitted trend and season of their key
+    by more than ``threshold`` of the expected value."""
+    per_day = _per_key_day(sales, key, date_col, value)
+    stats = _indices(per_day, key, date_col)
+    model = stats.join(_fit(per_day, stats, key, date_col), key)
+    rows = sales.where(F.col(date_col).isNotNull()).select(date_col, key, value).join(model, key)
+    expected = rows.withColumn("expected_orders", _expected(rows, date_col)).where("expected_orders > 0")
+    return (expected.withColumn("deviation", F.col(value) / F.col("expected_orders") - 1)
+                    .where(F.abs("deviation") > threshold)
+                    .select(date_col, key, value, "expected_orders", "deviation"))

@@ -153,3 +153,15 @@ SELECT d.dc_id, d.sale_date, b.base_orders,
        * (1 + 0.05 * datediff('day', o.origin, d.sale_date) / 365.0) AS expected_orders
 FROM d JOIN b USING (dc_id), o
 """
+
+DEMAND_ANOMALIES_SQL = f"""
+WITH s AS (SELECT dc_id, sale_date, CAST(orders_delivered AS DOUBLE) AS y FROM daily_sales
+           WHERE sale_date IS NOT NULL),
+{_model_sql('s')},
+x AS (SELECT d.sale_date, d.dc_id, d.orders_delivered, {_expected_sql('d.sale_date')} AS expected_orders
+      FROM daily_sales d JOIN m USING (dc_id) JOIN f USING (dc_id)
+      LEFT JOIN wk w ON w.dc_id = d.dc_id AND w.wd = isodow(d.sale_date) - 1
+      LEFT JOIN mo o ON o.dc_id = d.dc_id AND o.mo = month(d.sale_date))
+SELECT *, orders_delivered / expected_orders - 1 AS deviation FROM x
+WHERE expected_orders > 0 AND abs(orders_delivered / expected_orders - 1) > 0.3
+"""

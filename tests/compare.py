@@ -33,8 +33,10 @@ def _norm(v):
             return None
     except (TypeError, ValueError):
         pass
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
-        return str(list(v.tolist() if hasattr(v, "tolist") else v))
+    if hasattr(v, "tolist"):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return str(list(v))
     if isinstance(v, int) and not isinstance(v, bool):
         return int(v)
     if getattr(v, "tzinfo", None) is not None:
