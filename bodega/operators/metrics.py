@@ -34,16 +34,12 @@ def outlet_activity(pos: DataFrame, group: str = "region", date_col: str = "acti
                     outlet: str = "pos_id") -> DataFrame:
     """Per group and day: distinct active outlets, and outlets whose earliest
     day in that group is that day (``active_pos``, ``new_pos``)."""
-    seen = pos.where(F.col(outlet).isNotNull() & F.col(date_col).isNotNull()) \
-              .select(group, date_col, outlet).distinct()
-    active = seen.groupBy(group, date_col).agg(F.count(F.lit(1)).alias("active_pos"))
-    first = (seen.groupBy(group, outlet).agg(F.min(date_col).alias(date_col))
-                 .groupBy(group, date_col).agg(F.count(F.lit(1)).alias("new_pos")))
-    first = first.select(F.col(group).alias("_g"), F.col(date_col).alias("_d"), "new_pos")
-    cond = F.col(group).eqNullSafe(F.col("_g")) & (F.col(date_col) == F.col("_d"))
-    return (active.join(first, cond, "left")
-                  .select(group, date_col, F.col("active_pos").cast("long"),
-                          F.coalesce(F.col("new_pos"), F.lit(0)).cast("long").alias("new_pos")))
+    seen = (pos.where(F.col(outlet).isNotNull() & F.col(date_col).isNotNull())
+               .select(group, date_col, outlet).distinct())
+    first = F.min(date_col).over(Window.partitionBy(group, outlet))
+    return (seen.withColumn("_first", first).groupBy(group, date_col)
+                .agg(F.count(F.lit(1)).alias("active_pos"),
+                     F.count_if(F.col("_first") == F.col(date_col)).alias("new_pos")))
 
 
 def outlet_churn(pos: DataFrame, group: str = "region", date_col: str = "activity_date",
