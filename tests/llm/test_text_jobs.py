@@ -75,6 +75,23 @@ def test_repeated_passage_stays_in_the_first_document_only(spark, docs):
     assert got[6].text is None and got[5].spans == "own"
 
 
+def test_passage_is_found_behind_earlier_fragments(spark):
+    rows, wanted = [], {}
+    for k in range(30):
+        words = prose(5000 + k, 56).split()
+        near = [*words[:28], "changed", *words[29:]]
+        parts = [words[:34], words[22:], words, words if k % 2 else near]
+        for j, part in enumerate(parts):
+            own = prose(9000 + 10 * k + j, 70)
+            rows.append((10 * k + j, f"{own} {' '.join(part)} {prose(7000 + 10 * k + j, 70)}"))
+        wanted[10 * k + 3] = 56
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.cut_words for r in passages.cut_passages(spark, table).collect() if r.cut_words}
+    assert all(got.get(i, 0) >= n for i, n in wanted.items() if i // 10 % 2)
+    assert sum(got.get(i, 0) >= n for i, n in wanted.items()) >= 28
+    assert set(got) <= set(wanted)
+
+
 def test_sliding_min():
     values = np.random.default_rng(1).integers(0, 99, 50).astype(np.uint64)
     for width in (1, 2, 7, 46, 50):
