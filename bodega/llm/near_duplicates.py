@@ -4,8 +4,9 @@ A document is the set of its distinct five-word shingles.  One hash of each
 shingle fills 128 bins with their smallest values; empty bins borrow from
 others by a fixed random order (optimal densification).  Documents that agree
 on four neighbouring bins share a bucket.  Inside a bucket each document is
-compared with a few hubs rather than with all others, and every link is
-confirmed on the full sets.
+compared with a few hubs first; only documents that these leave in different
+components are compared with each other.  Every link is confirmed on the full
+sets.
 """
 
 from __future__ import annotations
@@ -68,23 +69,72 @@ def fingerprints(docs: DataFrame) -> DataFrame:
         rows, f"doc_id {kind}, n_shingles long, set_a long, set_b long, buckets array<long>")
 
 
+def bucket_members(classes: DataFrame, percent: int) -> DataFrame:
+    """(doc_id, n_shingles, band, bucket): buckets parted by set size.
+
+    A link needs sets of nearly equal size.  Two overlapping rows of size
+    classes put any two sets that can be linked into one class together.
+    """
+    level = F.log("n_shingles") / F.log(F.lit(100 / (percent - 0.1)))
+    sizes = F.array(F.floor(level / 2) * 2, F.floor((level + 1) / 2) * 2 + 1)
+    return (classes.select("doc_id", "n_shingles", F.posexplode("buckets").alias("band", "bucket"))
+            .withColumn("size", F.explode(sizes))
+            .select("doc_id", "n_shingles", "band", F.xxhash64("bucket", "size").alias("bucket")))
+
+
 def candidate_pairs(members: DataFrame) -> DataFrame:
     """Star-shaped candidates (a, b): each member of a bucket with the bucket's hubs.
 
     Hubs are the smallest and largest id and, in every fourth bucket, the one
     that a hash picks, so different buckets of a group have different centres.
     """
-    spread = members.select("doc_id", F.posexplode("buckets").alias("band", "bucket"))
     luck = F.when(F.col("band") % 4 == 0, F.struct(F.xxhash64("doc_id", "band"), "doc_id"))
-    hubs = (spread.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
-                                         F.min(luck)["doc_id"].alias("lucky"))
+    hubs = (members.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
+                                          F.min(luck)["doc_id"].alias("lucky"))
             .where("low <> high"))
-    return (spread.join(hubs, "bucket")
+    return (members.join(hubs, "bucket")
             .select(F.col("doc_id").alias("a"), F.explode(F.array("low", "high", "lucky")).alias("b"))
             .where("a <> b").select(F.least("a", "b").alias("b"), F.greatest("a", "b").alias("a"))
             .distinct().select("a", "b"))
 
 
+def link_the_rest(spark: SparkSession, members: DataFrame, found: DataFrame, texts: DataFrame,
+                  percent: int) -> DataFrame:
+    """``found`` (node, component) after comparing all that shares a bucket but no component.
+
+    Each step takes eight times as many hubs as the one before, so groups that
+    a few hubs can link never enumerate their pairs.
+    """
+    share = before = None
+    while share != 1:
+        placed = (members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                  .withColumn("component", F.coalesce("component", "doc_id")))
+        mixed = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                              F.count("*").alias("n")).where("low <> high"))
+        placed = settled(spark, placed.join(mixed.select("bucket", "n"), "bucket"))
+        if share is None:
+            share, most = 1, placed.agg(F.max("n")).first()[0] or 0
+            while share * 64 < most:
+                share *= 8
+        else:
+            before, share = share, share // 8
+        luck = F.xxhash64("doc_id")
+        if before:
+            placed = placed.where(F.pmod(luck, F.lit(before)) != 0)
+        ours, hubs = (frame.select("bucket", *[F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n_shingles", "component")])
+                      for side, frame in (("a", placed), ("b", placed.where(F.pmod(luck, F.lit(share)) == 0))))
+        pairs = (ours.join(hubs, "bucket").where("component_a <> component_b")
+                 .where(100 * F.least("n_shingles_a", "n_shingles_b")
+                        >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
+                 .select(F.greatest("doc_id_a", "doc_id_b").alias("a"), F.least("doc_id_a", "doc_id_b").alias("b"))
+                 .distinct())
+        links = settled(spark, confirmed(with_texts(settled(spark, pairs), texts), percent))
+        if not links.isEmpty():
+            found = components(spark, found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+                               .union(links))
+    return found
+
+
 def confirmed(pairs: DataFrame, percent: int = 75) -> DataFrame:
     """The pairs whose full shingle sets overlap by ``percent`` of their union or more."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -116,13 +166,15 @@ def link_near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 75
     prints = settled(spark, fingerprints(docs))
     filled = prints.where("n_shingles > 0")
     classes = settled(spark, filled.groupBy("set_a", "set_b").agg(
-        F.min("doc_id").alias("class_id"), F.any_value("buckets").alias("buckets")))
-    pairs = candidate_pairs(classes.select(F.col("class_id").alias("doc_id"), "buckets"))
+        F.min("doc_id").alias("class_id"), F.any_value("buckets").alias("buckets"),
+        F.any_value("n_shingles").alias("n_shingles")))
+    members = bucket_members(classes.withColumnRenamed("class_id", "doc_id"), percent)
+    pairs = candidate_pairs(members)
     texts = docs.select("doc_id", "text")
     links = confirmed(with_texts(settled(spark, pairs), texts), percent)
-    same = (filled.join(classes.drop("buckets"), ["set_a", "set_b"])
+    same = (filled.join(classes.select("set_a", "set_b", "class_id"), ["set_a", "set_b"])
             .select(F.col("doc_id").alias("a"), F.col("class_id").alias("b")).where("a <> b"))
-    found = components(spark, links.union(same))
+    found = link_the_rest(spark, members, components(spark, links.union(same)), texts, percent)
     return (prints.select("doc_id", "n_shingles")
             .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

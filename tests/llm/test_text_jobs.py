@@ -51,6 +51,13 @@ def test_near_duplicates_form_components(spark, docs):
     assert [got[i].n_shingles for i in (6, 7, 12, 8, 10)] == [0, 0, 0, 1, 1]
 
 
+def test_two_near_duplicates_among_many_longer_texts_are_linked(spark):
+    shared, few = prose(40, 300), (150, 151)
+    rows = [(i, f"{shared} {prose(4000 + i, 30 if i in few else 130)}") for i in range(300)]
+    got = near_duplicates.link_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got if not r.kept} == {151}
+
+
 def test_repeated_bytes_equal_brute_force(spark, docs):
     got = {r.doc_id: r for r in repeated_bytes.strip_repeats(spark, docs).collect()}
     texts = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
