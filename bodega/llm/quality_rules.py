@@ -4,7 +4,7 @@ Every document gets a few counts from its whole text.  Fixed floor rules drop
 text that is too short or mostly repeats itself.  The remaining rules compare
 a rate (symbols, repeated lines, repeated words, word length) with a cutoff,
 and the cutoffs are chosen per language so that, with confidence
-``1 - delta`` over all of them together, no rule drops more than
+``1 - delta`` over all of them together, the rules drop no more than
 ``max_false_rejection`` of the good documents.  Everything is DataFrame
 functions; texts never leave the JVM and are never shuffled.
 """
@@ -26,6 +26,11 @@ CUTOFFS = {
     "word_length": [7.0, 8.0, 9.0, 10.0, 12.0, 15.0, 20.0, 40.0],
 }
 
+#: All cutoffs from lax to strict.  Word length comes last: languages without spaces fail it at once.
+STEPS = [(rule, CUTOFFS[rule][-1 - i]) for i in range(max(map(len, CUTOFFS.values())))
+         for rule in CUTOFFS if rule != "word_length" and i < len(CUTOFFS[rule])]
+STEPS += [("word_length", c) for c in reversed(CUTOFFS["word_length"])]
+
 
 def _bind(value: Column, body) -> Column:
     """Evaluate ``value`` once and hand it to ``body`` as a lambda variable."""
@@ -108,28 +113,28 @@ def safe_cutoffs(rated: DataFrame, labels: DataFrame, max_false_rejection: float
                  delta: float = 0.05) -> DataFrame:
     """Strictest safe cutoff of each rule per stratum.
 
-    On the labelled good documents of a stratum, a cutoff is safe when seeing
-    so few rejections would have probability at most ``delta`` / (strata x
-    rules) if its true false-rejection rate were above the limit (exact
-    binomial tail, Bonferroni over strata and rules).  Within one rule the
-    cutoffs form a fixed sequence from lax to strict: a stricter cutoff rejects
-    at least as many, so it can only pass after all laxer ones did, and no
-    further correction is due.
+    ``STEPS`` adds one cutoff after the other, and each step tests the verdict
+    of all cutoffs so far on the labelled good documents of a stratum.  It is
+    safe when seeing so few rejections would have probability at most ``delta``
+    / strata if the true false-rejection rate were above the limit (exact
+    binomial tail, Bonferroni over strata).  A later step rejects at least as
+    many, so it can only pass after all earlier ones did, and no further
+    correction is due.
     A stratum without enough labels gets no cutoff and rejects nothing.
     """
     good = (labels.where(F.col("quality").isNotNull()).groupBy("doc_id")
             .agg(F.min("quality").alias("quality")).where("quality = 1").select("doc_id"))
-    tests = [(rule, c) for rule, cuts in CUTOFFS.items() for c in cuts]
-    per_rule = max_false_rejection / len(CUTOFFS)
-    seen = (rated.where("not base_failed").join(good, "doc_id").groupBy("stratum").agg(
-        F.count("*").alias("n"),
-        F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("cutoff"),
-                           F.count_if(F.col(rule) > c).alias("k")) for rule, c in tests]).alias("tests")))
+    failed = F.least(*[F.when(F.col(rule) > c, i).otherwise(len(STEPS)) for i, (rule, c) in enumerate(STEPS)])
+    seen = (rated.where("not base_failed").join(good, "doc_id").withColumn("failed", failed)
+            .groupBy("stratum").agg(F.count("*").alias("n"), F.array(*[
+                F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("cutoff"),
+                         F.count_if(F.col("failed") <= i).alias("k"))
+                for i, (rule, c) in enumerate(STEPS)]).alias("tests")))
     strata = seen.groupBy().agg(F.count("*").alias("strata"))
     passed = (seen.crossJoin(strata).select("stratum", "n", "strata", F.inline("tests"))
-              .where((F.col("k") < F.col("n") * per_rule)
-                     & (log_binomial_cdf(F.col("k"), F.col("n"), per_rule)
-                        <= F.log(F.lit(delta) / (F.col("strata") * len(CUTOFFS))))))
+              .where((F.col("k") < F.col("n") * max_false_rejection)
+                     & (log_binomial_cdf(F.col("k"), F.col("n"), max_false_rejection)
+                        <= F.log(F.lit(delta) / F.col("strata")))))
     return passed.groupBy("stratum").agg(*[
         F.min(F.when(F.col("rule") == rule, F.col("cutoff"))).alias(f"max_{rule}") for rule in CUTOFFS])
 

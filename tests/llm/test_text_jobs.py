@@ -118,6 +118,15 @@ def test_rule_counts_and_verdicts(spark, docs, labels):
         assert one.kept == (not one.base_failed)  # too few labels for any cutoff
 
 
+def test_few_hundred_labels_are_enough_for_cutoffs(spark):
+    rows = [(1000 * k + i, prose(i, 40), lang) for k, lang in enumerate("abcd") for i in range(230)]
+    rows += [(9000 + k, prose(k, 40).replace(" ", " # "), lang) for k, lang in enumerate("abcd")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    marks = table.select("doc_id", (F.col("doc_id") < 9000).cast("int").alias("quality"))
+    got = quality_rules.filter_by_rules(spark, table, marks).where("not kept").collect()
+    assert {r.doc_id for r in got} == {9000, 9001, 9002, 9003}
+
+
 def test_binomial_tail(spark):
     from math import comb, exp
     row = spark.range(1).select(quality_rules.log_binomial_cdf(
