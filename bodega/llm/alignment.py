@@ -78,7 +78,7 @@ def piece_side(path: str) -> Side:
 
 def _distinct(group: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct (group, id) in order, and how often each occurs."""
-    keys, counts = np.unique((group << 20) | ids, return_counts=True)
+    keys, counts = np.unique((group.astype(np.int64) << 20) | ids, return_counts=True)
     return keys >> 20, keys & 0xFFFFF, counts
 
 
@@ -99,7 +99,7 @@ class Chunk:
         tokens_a, tokens_b, self.bytes = [], [], np.zeros(len(texts), np.int64)
         for i, (text, ids_a, ids_b) in enumerate(zip(texts, a.encode(texts), b.encode(texts), strict=True)):
             whole = b" " + text.encode()
-            if text and whole == b"".join([a.spelled[t] for t in ids_a]) == b"".join([b.spelled[t] for t in ids_b]):
+            if text and whole == b"".join(map(a.spelled.__getitem__, ids_a)) == b"".join(map(b.spelled.__getitem__, ids_b)):
                 self.bytes[i] = len(whole)
                 tokens_a.append(np.array(ids_a, np.int64))
                 tokens_b.append(np.array(ids_b, np.int64))
@@ -109,7 +109,7 @@ class Chunk:
         shared = np.zeros(int(self.bytes.sum()) + 1, np.int8)
         shared[ends_a] += 1
         shared[ends_b] += 1
-        before = np.cumsum(shared == 2)
+        before = np.cumsum(shared == 2, dtype=np.int32)
         self.group_a, self.group_b = before[ends_a - 1], before[ends_b - 1]
         self.groups = int(before[-1])
         self.in_a = np.bincount(self.group_a, minlength=self.groups)
