@@ -30,7 +30,9 @@ from bodega.llm.tables import read_table, settled
 
 #: How byte-level BPE parts a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHUNK_DOCS, CHUNK_CHARS = 4096, 8_000_000
+CHUNK_DOCS, CHUNK_CHARS = 4096, 16_000_000
+#: Characters whose tokens are held at once, unless one text is longer.
+SLICE_CHARS = 300_000
 #: Bytes of an uncompressed bitmap; a shorter one lists its set bits in two bytes each.
 PLAIN = CHUNK_DOCS // 8
 
@@ -91,7 +93,7 @@ def _bitmap(raw: bytes) -> bytes:
     return np.packbits(bits).tobytes()
 
 
-class Chunk:
+class Aligned:
     """Groups and links of some documents, found for all of them at once."""
 
     def __init__(self, a: Side, b: Side, texts: list[str]):
@@ -99,11 +101,12 @@ class Chunk:
         tokens_a, tokens_b, self.bytes = [], [], np.zeros(len(texts), np.int64)
         for i, (text, ids_a, ids_b) in enumerate(zip(texts, a.encode(texts), b.encode(texts), strict=True)):
             whole = b" " + text.encode()
-            if text and whole == b"".join(map(a.spelled.__getitem__, ids_a)) == b"".join(map(b.spelled.__getitem__, ids_b)):
+            joined = [b"".join(map(side.spelled.__getitem__, ids)) for side, ids in ((a, ids_a), (b, ids_b))]
+            if text and joined == [whole, whole]:
                 self.bytes[i] = len(whole)
-                tokens_a.append(np.array(ids_a, np.int64))
-                tokens_b.append(np.array(ids_b, np.int64))
-        none = [np.zeros(0, np.int64)]
+                tokens_a.append(np.array(ids_a, np.int32))
+                tokens_b.append(np.array(ids_b, np.int32))
+        none = [np.zeros(0, np.int32)]
         self.a, self.b = np.concatenate(tokens_a or none), np.concatenate(tokens_b or none)
         ends_a, ends_b = np.cumsum(a.lengths[self.a]), np.cumsum(b.lengths[self.b])
         shared = np.zeros(int(self.bytes.sum()) + 1, np.int8)
@@ -118,6 +121,11 @@ class Chunk:
         self.document = np.searchsorted(document_ends, np.flatnonzero(shared == 2))
         self.names_a, self.names_b = a.names, b.names
 
+    def counts(self) -> dict[str, np.ndarray | list[str]]:
+        """What each document gets of its own."""
+        values = {"n_a": self.in_a, "n_b": self.in_b, "n_groups": np.ones(self.groups), "n_links": self.in_a * self.in_b}
+        return {name: self.per_document(v) for name, v in values.items()} | {"groups_sha256": self.digests()}
+
     def per_document(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.document, values, minlength=self.size).astype(np.int64)
 
@@ -133,8 +141,11 @@ class Chunk:
         return [hashlib.sha256("".join(spelled[s:e].tolist())[:-1].encode()).hexdigest() if e > s else ""
                 for s, e in zip([0, *stop[:-1]], stop, strict=True)]
 
-    def links(self) -> tuple[np.ndarray, ...]:
-        """Distinct linked ids of each document with the number of their links, sorted by ids and document."""
+    def links(self, first_place: int) -> tuple[np.ndarray, ...]:
+        """Distinct linked ids (a, b) of each document, its place and the number of links, sorted.
+
+        Places go on from ``first_place``.
+        """
         group_a, ids_a, counts_a = _distinct(self.group_a, self.a)
         group_b, ids_b, counts_b = _distinct(self.group_b, self.b)
         partners = np.bincount(group_b, minlength=self.groups)
@@ -147,26 +158,29 @@ class Chunk:
         key, count = key[order], (counts_a[left] * counts_b[right])[order]
         start = np.flatnonzero(np.diff(key, prepend=-1))
         key = key[start]
-        return key >> 36, key >> 16 & 0xFFFFF, key & 0xFFFF, np.add.reduceat(count, start) if len(start) else count
+        return key >> 36, key >> 16 & 0xFFFFF, (key & 0xFFFF) + first_place, np.add.reduceat(count, start) if len(start) else count
 
-    def postings(self) -> dict[str, list]:
-        """Bitmaps of documents for each pair of ids.
 
-        Plane 0 holds every document with the pair; plane k holds those whose
-        number of further links has binary digit k - 1 set.
-        """
-        a, b, document, count = self.links()
-        out: dict[str, list] = {"a": [], "b": [], "plane": [], "bits": []}
-        for plane in range(int(count.max(initial=1) - 1).bit_length() + 1):
-            held = (count - 1) >> (plane - 1) & 1 == 1 if plane else count > 0
-            ids_a, ids_b, places = a[held], b[held], document[held].astype("<u2").tobytes()
-            start = np.flatnonzero(np.diff(ids_a << 20 | ids_b, prepend=-1))
-            edges = [*(2 * start).tolist(), len(places)]
-            out["a"] += ids_a[start].tolist()
-            out["b"] += ids_b[start].tolist()
-            out["plane"] += [plane] * len(start)
-            out["bits"] += [_bitmap(places[s:e]) for s, e in zip(edges[:-1], edges[1:], strict=True)]
-        return out
+def postings(parts: list[tuple[np.ndarray, ...]]) -> dict[str, list]:
+    """Bitmaps of documents for each pair of ids, from links in the order of their documents.
+
+    Plane 0 holds every document with the pair; plane k holds those whose
+    number of further links has binary digit k - 1 set.
+    """
+    a, b, document, count = (np.concatenate(c) for c in zip(*parts, strict=True))
+    order = np.argsort(a << 20 | b, kind="stable")
+    a, b, document, count = a[order], b[order], document[order], count[order]
+    out: dict[str, list] = {"a": [], "b": [], "plane": [], "bits": []}
+    for plane in range(int(count.max(initial=1) - 1).bit_length() + 1):
+        held = (count - 1) >> (plane - 1) & 1 == 1 if plane else count > 0
+        ids_a, ids_b, places = a[held], b[held], document[held].astype("<u2").tobytes()
+        start = np.flatnonzero(np.diff(ids_a << 20 | ids_b, prepend=-1))
+        edges = [*(2 * start).tolist(), len(places)]
+        out["a"] += ids_a[start].tolist()
+        out["b"] += ids_b[start].tolist()
+        out["plane"] += [plane] * len(start)
+        out["bits"] += [_bitmap(places[s:e]) for s, e in zip(edges[:-1], edges[1:], strict=True)]
+    return out
 
 
 def _batch(schema: pa.Schema, size: int, columns: dict) -> pa.RecordBatch:
@@ -181,19 +195,21 @@ def index_links(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
         a, b = byte_side(byte_file), piece_side(piece_file)
         chunk = TaskContext.get().partitionId() << 32
         for ids, texts in _chunks(batches):
-            made = Chunk(a, b, texts)
+            counts, links, place = [], [], 0
+            for part in _slices(texts):
+                made = Aligned(a, b, part)
+                counts.append(made.counts())
+                links.append(made.links(place))
+                place += made.size
             schema = pa.schema([("doc_id", ids.type), ("chunk", pa.int64()), ("place", pa.int32()),
                                 *[(c, pa.int64()) for c in ("n_a", "n_b", "n_groups", "n_links")],
                                 ("groups_sha256", pa.string()), ("a", pa.int32()), ("b", pa.int32()),
                                 ("plane", pa.int32()), ("bits", pa.binary())])
-            yield _batch(schema, len(texts), {
-                "doc_id": ids, "chunk": np.full(len(texts), chunk), "place": np.arange(len(texts)),
-                "n_a": made.per_document(made.in_a), "n_b": made.per_document(made.in_b),
-                "n_groups": made.per_document(np.ones(made.groups)),
-                "n_links": made.per_document(made.in_a * made.in_b), "groups_sha256": made.digests()})
-            postings = made.postings()
-            size = len(postings["a"])
-            yield _batch(schema, size, postings | {"chunk": np.full(size, chunk)})
+            yield _batch(schema, place, {name: np.concatenate([c[name] for c in counts]) for name in counts[0]}
+                         | {"doc_id": ids, "chunk": np.full(place, chunk), "place": np.arange(place)})
+            found = postings(links)
+            size = len(found["a"])
+            yield _batch(schema, size, found | {"chunk": np.full(size, chunk)})
             chunk += 1
 
     kind = docs.select("doc_id").schema["doc_id"].dataType.simpleString()
@@ -204,21 +220,31 @@ def index_links(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str]]]:
     """Ids and texts of at most ``CHUNK_DOCS`` documents and, but for a longer one, ``CHUNK_CHARS`` characters."""
     ids, texts, chars = [], [], 0
-    kind = None
     for batch in batches:
         kind = batch.column(0).type
-        for doc_id, text in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
+        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             text = text or ""
             if texts and (len(texts) == CHUNK_DOCS or chars + len(text) > CHUNK_CHARS):
                 yield pa.array(ids, kind), texts
                 ids, texts, chars = [], [], 0
-            ids.append(doc_id.as_py())
+            ids.append(doc_id)
             texts.append(text)
             chars += len(text)
     if texts:
         yield pa.array(ids, kind), texts
 
 
+def _slices(texts: list[str]) -> Iterator[list[str]]:
+    part, chars = [], 0
+    for text in texts:
+        if part and chars + len(text) > SLICE_CHARS:
+            yield part
+            part, chars = [], 0
+        part.append(text)
+        chars += len(text)
+    yield part
+
+
 def _set_bits() -> Column:
     size = F.octet_length("bits")
     return F.when(size < PLAIN, F.floor(size / 2)).otherwise(F.bitmap_count("bits"))
