@@ -4,10 +4,39 @@ dashboard measures (HyperLogLog++ distinct outlets, ticket quantiles)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bodega.functions.exprs import MONEY_SUM
 from bodega.operators import metrics
+from bodega.operators.segments import add_segments
 from bodega.sources.tables import read_table
 
+RECENCY_FREQUENCY_VALUE = ["recency_days", "purchase_days", "ticket_cop"]
+
+
+def outlet_measures(pos: DataFrame) -> DataFrame:
+    """Per outlet: days since its last purchase, days with purchases and their value; repeated rows count once."""
+    value = F.sum(F.col("ticket_value_cop").cast(MONEY_SUM)).alias("_t")
+    days = pos.distinct().groupBy("pos_id", "activity_date").agg(value)
+    latest = pos.agg(F.max("activity_date")).first()[0]
+    return days.groupBy("pos_id").agg(
+        F.datediff(F.lit(latest), F.max("activity_date")).cast("long").alias("recency_days"),
+        F.count("activity_date").alias("purchase_days"),
+        F.coalesce(F.sum("_t").cast("double"), F.lit(0.0)).alias("ticket_cop"))
+
+
+def outlet_segments(pos: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
+    """``k`` groups of outlets that buy alike, numbered from the group with the greatest mean value on."""
+    grouped = add_segments(outlet_measures(pos), RECENCY_FREQUENCY_VALUE, "pos_id", k, seed)
+    worth = grouped.groupBy("segment").agg(F.avg("ticket_cop").alias("v")).collect()
+    ranks = [r.segment for r in sorted(worth, key=lambda r: (-r.v, r.segment))]
+    number = F.array_position(F.array(*map(F.lit, ranks)), F.col("segment")) - 1 if ranks else F.lit(None)
+    return grouped.withColumn("segment", number.cast("int"))
+
+
+def run_outlet_segments(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 42) -> DataFrame:
+    return outlet_segments(read_table(spark, data_dir, "pos_activity"), k, seed)
+
 
 def run_outlet_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.outlet_activity(read_table(spark, data_dir, "pos_activity"))

@@ -48,6 +48,16 @@ SCHEMAS: dict[str, T.StructType] = {
         ("promo_id", S), ("promo_name", S), ("start_date", DT), ("end_date", DT), ("region", S),
         ("brand", S), ("discount_type", S), ("discount_value", D), ("target_channel", S),
         ("target_brand", S), ("units_moved", L), ("budget_cop", D)),
+    "center_changes": _schema(
+        ("change_id", S), ("changed_at", TS), ("dc_id", S), ("op", S), ("region", S), ("dc_type", S),
+        ("dock_count", L), ("monthly_capacity_units", L)),
+    "sales_changes": _schema(
+        ("change_id", S), ("changed_at", TS), ("op", S), ("sale_date", DT), ("dc_id", S),
+        ("orders_delivered", L), ("orders_cancelled", L), ("units_sold", L), ("revenue_cop", D),
+        ("discount_cop", D), ("cogs_cop", D), ("fill_rate_pct", D), ("returns_units", L)),
+    "outlet_register": _schema(
+        ("record_id", S), ("pos_id", S), ("outlet_name", S), ("street", S), ("city", S), ("latitude", D),
+        ("longitude", D), ("source", S), ("registered_at", TS)),
 }
 
 RAW_TABLES = ["sales_regions", "brand_catalog", "sales_channels", "dist_centers",
@@ -137,29 +147,52 @@ def read_with_order(spark: SparkSession, data_dir: str, name: str,
     return typed
 
 
+#: Version folders that this process has written, oldest first, by table.
+_written: dict[str, list[str]] = {}
+
+
+def new_version(spark: SparkSession, name: str, namespace: str) -> str:
+    """Path for a new version of a table, under the namespace's location; creates the namespace if absent."""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{namespace}`")
+    base = spark.catalog.getDatabase(namespace).locationUri.rstrip("/")
+    return f"{base}/_published/{name}/v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+
+
+def _forget_versions(spark: SparkSession, table: str, keep: int) -> None:
+    """Remove this process's own older versions of ``table``; those of earlier runs stay."""
+    for location in _written[table][:-keep]:
+        path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        _written[table].remove(location)
+
+
 def publish_table(spark: SparkSession, df: DataFrame, name: str, namespace: str = "bodega",
-                  partition_by: list[str] | None = None) -> DataFrame:
+                  keep_versions: int | None = None) -> DataFrame:
     """Publish ``df`` as table ``namespace.name`` and return the table read back.
 
     The namespace is created if absent.  Each publish writes a new version
-    folder under the namespace's location and then points the table at it, so
-    the earlier version is replaced for readers but never mixed with the new
-    rows, an interrupted write leaves the earlier version in place, and a
-    table whose files outlived the catalog entry (a new session) can still be
-    published again.  Nothing already on storage is deleted.
+    folder and then moves the table's location there in one catalog change, so
+    readers find the earlier rows or the new ones at any moment, and an
+    interrupted write leaves the earlier version in place.  Only a change of
+    columns makes the table anew.
+
+    With ``keep_versions`` (2 or more lets running readers finish) older
+    versions are removed, as far as this process wrote them.
     """
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{namespace}`")
-    base = spark.catalog.getDatabase(namespace).locationUri.rstrip("/")
-    location = f"{base}/_published/{name}/v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-    writer = df.write.mode("errorifexists").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(location)
-    full = f"`{namespace}`.`{name}`"
-    spark.sql(f"DROP TABLE IF EXISTS {full}")
-    spark.catalog.createTable(f"{namespace}.{name}", path=location, source="parquet")
-    if partition_by:
-        spark.catalog.recoverPartitions(f"{namespace}.{name}")
+    if keep_versions is not None and keep_versions < 1:
+        raise ValueError("keep_versions must be at least 1")
+    location = new_version(spark, name, namespace)
+    df.write.mode("errorifexists").parquet(location)
+    table, full = f"{namespace}.{name}", f"`{namespace}`.`{name}`"
+    columns = [(f.name, f.dataType) for f in spark.read.parquet(location).schema]
+    if spark.catalog.tableExists(table) and [(f.name, f.dataType) for f in spark.table(full).schema] == columns:
+        spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {full}")
+        spark.catalog.createTable(table, path=location, source="parquet")
+    _written.setdefault(table, []).append(location)
+    if keep_versions is not None:
+        _forget_versions(spark, table, keep_versions)
     return spark.table(full)
 
 

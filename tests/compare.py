@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-from bodega.sources.tables import RAW_TABLES, table_path
+from bodega.sources.tables import SCHEMAS, table_path
 
 
 def scale_dir(name: str) -> str:
@@ -20,7 +20,7 @@ def scale_dir(name: str) -> str:
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in RAW_TABLES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(data_dir, name)}')")
     return con
 
