@@ -53,12 +53,15 @@ def publish_months(spark: SparkSession, df: DataFrame, name: str, date_col: str,
     rows.hint("rebalance", "_month").write.partitionBy("_month").parquet(location)
     written = spark.read.schema(rows.schema).parquet(location).select("_month").distinct().collect()
     current |= {r["_month"]: f"{location}/_month={r['_month']}" for r in written}
-    parts = [f"SELECT {_columns(df)} FROM parquet.`{folder}`" for _, folder in sorted(current.items())]
-    if not parts:
+    if current:
+        base = location.rsplit("/", 1)[0]
+        folders = ",".join(folder.removeprefix(f"{base}/") for _, folder in sorted(current.items()))
+        query = f"SELECT {_columns(df)} FROM parquet.`{base}/{{{folders}}}`"
+    else:
         nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in df.schema)
-        parts = [f"SELECT {nothing} WHERE false"]
+        query = f"SELECT {nothing} WHERE false"
     known = ", ".join(["'layout' = 'monthly'", *(f"'month.{m}' = '{f}'" for m, f in current.items())])
-    spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` TBLPROPERTIES ({known}) AS {' UNION ALL '.join(parts)}")
+    spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` TBLPROPERTIES ({known}) AS {query}")
     return spark.table(f"`{namespace}`.`{name}`")
 
 
