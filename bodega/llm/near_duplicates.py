@@ -4,9 +4,9 @@ A document is the set of its distinct five-word shingles.  One hash of each
 shingle fills 128 bins with their smallest values; empty bins borrow from
 others by a fixed random order (optimal densification).  Documents that agree
 on four neighbouring bins share a bucket.  Inside a bucket each document is
-compared with a few hubs first; only documents that these leave in different
-components are compared with each other.  Every link is confirmed on the full
-sets.
+compared with a few hubs first.  Documents that these leave in different
+components are compared only if they also share one of their rarest shingles,
+which any two sets similar enough do.  Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bodega.llm.graphs import components, with_texts
@@ -43,30 +43,32 @@ def signature(found: np.ndarray) -> np.ndarray:
     return low[np.where(empty, np.flatnonzero(full)[0], source)]
 
 
-def bucket_keys(found: np.ndarray) -> np.ndarray:
+def bucket_keys(bins: np.ndarray) -> np.ndarray:
     """One key for each band of ``ROWS`` bins."""
     key = np.arange(BINS // ROWS, dtype=np.uint64)
-    for column in signature(found).reshape(-1, ROWS).T:
+    for column in bins.reshape(-1, ROWS).T:
         key = mix(key * np.uint64(0x9E3779B97F4A7C15) + column)
     return key
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
-    """Per row: doc_id, size of the shingle set, a 128-bit hash of it, bucket keys."""
+    """Per row: doc_id, size of the shingle set, a 128-bit hash of it, bucket keys and one byte of each bin."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             made = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 found = shingle_set(text)
                 place = np.arange(1, len(found) + 1, dtype=np.uint64)
+                bins = signature(found) if len(found) else None
                 made.append((doc_id, len(found), int(mix(found).sum().astype(np.int64)),
                              int(mix(found ^ np.uint64(77)).sum().astype(np.int64) ^ len(place)),
-                             bucket_keys(found).astype(np.int64) if len(found) else None))
-            yield pd.DataFrame(made, columns=["doc_id", "n_shingles", "set_a", "set_b", "buckets"])
+                             bucket_keys(bins).astype(np.int64) if len(found) else None,
+                             mix(bins).astype(np.uint8).tobytes() if len(found) else None))
+            yield pd.DataFrame(made, columns=["doc_id", "n_shingles", "set_a", "set_b", "buckets", "sketch"])
 
     kind = dict(docs.dtypes)["doc_id"]
     return docs.select("doc_id", "text").mapInPandas(
-        rows, f"doc_id {kind}, n_shingles long, set_a long, set_b long, buckets array<long>")
+        rows, f"doc_id {kind}, n_shingles long, set_a long, set_b long, buckets array<long>, sketch binary")
 
 
 def bucket_members(classes: DataFrame, percent: int) -> DataFrame:
@@ -98,41 +100,67 @@ def candidate_pairs(members: DataFrame) -> DataFrame:
             .distinct().select("a", "b"))
 
 
-def link_the_rest(spark: SparkSession, members: DataFrame, found: DataFrame, texts: DataFrame,
-                  percent: int) -> DataFrame:
-    """``found`` (node, component) after comparing all that shares a bucket but no component.
+def likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those whose signatures rule out a link.
 
-    Each step takes eight times as many hubs as the one before, so groups that
-    a few hubs can link never enumerate their pairs.
+    A pair at the limit agrees on ``percent`` of all bins, give or take 4.  Only
+    one that misses 25 is dropped, and only if both sets fill most bins.
     """
-    share = before = None
-    while share != 1:
-        placed = (members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                  .withColumn("component", F.coalesce("component", "doc_id")))
-        mixed = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                              F.count("*").alias("n")).where("low <> high"))
-        placed = settled(spark, placed.join(mixed.select("bucket", "n"), "bucket"))
-        if share is None:
-            share, most = 1, placed.agg(F.max("n")).first()[0] or 0
-            while share * 64 < most:
-                share *= 8
-        else:
-            before, share = share, share // 8
-        luck = F.xxhash64("doc_id")
-        if before:
-            placed = placed.where(F.pmod(luck, F.lit(before)) != 0)
-        ours, hubs = (frame.select("bucket", *[F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n_shingles", "component")])
-                      for side, frame in (("a", placed), ("b", placed.where(F.pmod(luck, F.lit(share)) == 0))))
-        pairs = (ours.join(hubs, "bucket").where("component_a <> component_b")
-                 .where(100 * F.least("n_shingles_a", "n_shingles_b")
-                        >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
-                 .select(F.greatest("doc_id_a", "doc_id_b").alias("a"), F.least("doc_id_a", "doc_id_b").alias("b"))
-                 .distinct())
-        links = settled(spark, confirmed(with_texts(settled(spark, pairs), texts), percent))
-        if not links.isEmpty():
-            found = components(spark, found.select(F.col("node").alias("a"), F.col("component").alias("b"))
-                               .union(links))
-    return found
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ours, theirs = (np.frombuffer(b"".join(batch[c]), np.uint8).reshape(-1, BINS) for c in ("s_a", "s_b"))
+            near = (ours == theirs).sum(1) * 100 >= BINS * (percent - 25)
+            yield batch.loc[near | (batch["n"].to_numpy() < 200), ["a", "b"]]
+
+    ours, theirs = (classes.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"s_{side}"),
+                                   F.col("n_shingles").alias(f"n_{side}")) for side in ("a", "b"))
+    kind = dict(pairs.dtypes)["a"]
+    both = pairs.join(ours, "a").join(theirs, "b")
+    close = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    return (both.where(close).select("a", "b", "s_a", "s_b", F.least("n_a", "n_b").alias("n"))
+            .mapInPandas(rows, f"a {kind}, b {kind}"))
+
+
+def rare_pairs(spark: SparkSession, members: DataFrame, found: DataFrame, texts: DataFrame,
+               percent: int) -> DataFrame:
+    """Pairs (a, b) of different components in ``found`` that share a bucket and a rare shingle.
+
+    With the shingles of every set in one order, from rare to common, two sets
+    that can be linked share one of the first ``n - ceil(percent of n) + 1`` of
+    each.  So documents that have only a common passage in common form no pair.
+    """
+    placed = (members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+              .select("doc_id", "bucket", F.coalesce("component", "doc_id").alias("component")))
+    mixed = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low <> high").select("bucket"))
+    open_ids = placed.join(mixed, "bucket").select("doc_id", "component").distinct()
+
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 200):
+                part = batch.iloc[at:at + 200]
+                sets = [shingle_set(text).view(np.int64) for text in part["text"]]
+                sizes = [len(found) for found in sets]
+                repeated = part.drop(columns="text").loc[part.index.repeat(sizes)]
+                yield repeated.assign(n=np.repeat(sizes, sizes), shingle=np.concatenate(sets))
+
+    kind = dict(texts.dtypes)["doc_id"]
+    held = settled(spark, texts.join(open_ids, "doc_id").select(
+        "doc_id", "component", F.xxhash64("text").alias("version"), "text").mapInPandas(
+        rows, f"doc_id {kind}, component {kind}, version long, n int, shingle long"))
+    spread = (held.groupBy("shingle").agg(F.count("*").alias("times"), F.min("component").alias("low"),
+                                          F.max("component").alias("high")).where("times > 1"))
+    shared = held.join(spread.select("shingle", "times", (F.col("low") != F.col("high")).alias("crosses")), "shingle")
+    one_set = Window.partitionBy("doc_id", "version")
+    first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    alone = F.col("n") - F.count("*").over(one_set)
+    kept = settled(spark, shared.withColumn("place", F.row_number().over(one_set.orderBy("times", "shingle")) + alone)
+                   .where(F.col("crosses") & (F.col("place") <= first)).select("shingle", "doc_id", "component", "n"))
+    ours, theirs = (kept.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "component", "n")])
+                    for side in ("a", "b"))
+    return (ours.join(theirs, "shingle").where("component_a <> component_b and doc_id_a > doc_id_b")
+            .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+            .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
 
 
 def confirmed(pairs: DataFrame, percent: int = 75) -> DataFrame:
@@ -167,14 +195,20 @@ def link_near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 75
     filled = prints.where("n_shingles > 0")
     classes = settled(spark, filled.groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("class_id"), F.any_value("buckets").alias("buckets"),
-        F.any_value("n_shingles").alias("n_shingles")))
-    members = bucket_members(classes.withColumnRenamed("class_id", "doc_id"), percent)
-    pairs = candidate_pairs(members)
+        F.any_value("n_shingles").alias("n_shingles"), F.any_value("sketch").alias("sketch")))
+    alike = classes.withColumnRenamed("class_id", "doc_id")
+    members = bucket_members(alike, percent)
     texts = docs.select("doc_id", "text")
-    links = confirmed(with_texts(settled(spark, pairs), texts), percent)
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return settled(spark, confirmed(with_texts(settled(spark, likely(pairs, alike, percent)), texts), percent))
+
     same = (filled.join(classes.select("set_a", "set_b", "class_id"), ["set_a", "set_b"])
             .select(F.col("doc_id").alias("a"), F.col("class_id").alias("b")).where("a <> b"))
-    found = link_the_rest(spark, members, components(spark, links.union(same)), texts, percent)
+    found = components(spark, linked(candidate_pairs(members)).union(same))
+    more = linked(rare_pairs(spark, members, found, texts, percent))
+    if not more.isEmpty():
+        found = components(spark, found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     return (prints.select("doc_id", "n_shingles")
             .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
