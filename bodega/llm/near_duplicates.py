@@ -85,19 +85,19 @@ def bucket_members(classes: DataFrame, percent: int) -> DataFrame:
 
 
 def candidate_pairs(members: DataFrame) -> DataFrame:
-    """Star-shaped candidates (a, b): each member of a bucket with the bucket's hubs.
+    """Star-shaped candidates (a, b): each document with hubs, the smallest ids of its buckets.
 
-    Hubs are the smallest and largest id and, in every fourth bucket, the one
-    that a hash picks, so different buckets of a group have different centres.
+    A document meets the hub with the smallest id and the two that share most
+    buckets with it, so pairs never outgrow three for each document.
+    ``rare_pairs`` finds the links that these leave out.
     """
-    luck = F.when(F.col("band") % 4 == 0, F.struct(F.xxhash64("doc_id", "band"), "doc_id"))
-    hubs = (members.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
-                                          F.min(luck)["doc_id"].alias("lucky"))
-            .where("low <> high"))
-    return (members.join(hubs, "bucket")
-            .select(F.col("doc_id").alias("a"), F.explode(F.array("low", "high", "lucky")).alias("b"))
-            .where("a <> b").select(F.least("a", "b").alias("b"), F.greatest("a", "b").alias("a"))
-            .distinct().select("a", "b"))
+    hubs = members.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
+    met = (members.join(hubs, "bucket").where("doc_id <> hub").groupBy("doc_id", "hub").agg(F.count("*").alias("n"))
+           .groupBy("doc_id").agg(F.min("hub").alias("low"), F.array_sort(F.collect_list(F.struct("n", "hub")))
+                                .alias("hubs")))
+    most = [F.try_element_at("hubs", F.lit(-i)).hub for i in (1, 2)]
+    return (met.select(F.col("doc_id").alias("a"), F.explode(F.array_distinct(F.array_compact(
+        F.array("low", *most)))).alias("b")))
 
 
 def likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -127,7 +127,8 @@ def rare_pairs(spark: SparkSession, members: DataFrame, found: DataFrame, texts:
 
     With the shingles of every set in one order, from rare to common, two sets
     that can be linked share one of the first ``n - ceil(percent of n) + 1`` of
-    each.  So documents that have only a common passage in common form no pair.
+    each, and the sets still have enough shingles from there on.  So documents
+    that have little more than a passage in common form no pair.
     """
     placed = (members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .select("doc_id", "bucket", F.coalesce("component", "doc_id").alias("component")))
@@ -155,11 +156,13 @@ def rare_pairs(spark: SparkSession, members: DataFrame, found: DataFrame, texts:
     first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
     alone = F.col("n") - F.count("*").over(one_set)
     kept = settled(spark, shared.withColumn("place", F.row_number().over(one_set.orderBy("times", "shingle")) + alone)
-                   .where(F.col("crosses") & (F.col("place") <= first)).select("shingle", "doc_id", "component", "n"))
-    ours, theirs = (kept.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "component", "n")])
+                   .where(F.col("crosses") & (F.col("place") <= first))
+                   .select("shingle", "doc_id", "component", "n", "place"))
+    ours, theirs = (kept.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in kept.columns[1:]])
                     for side in ("a", "b"))
+    left = 1 + F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
     return (ours.join(theirs, "shingle").where("component_a <> component_b and doc_id_a > doc_id_b")
-            .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+            .where((100 + percent) * left >= percent * (F.col("n_a") + F.col("n_b")))
             .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
 
 

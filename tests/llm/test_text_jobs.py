@@ -207,3 +207,24 @@ def test_empty_tables(spark, docs, labels):
     assert quality_rules.filter_by_rules(spark, none, labels).count() == 0
     assert quality_net.score_quality(spark, none, labels).count() == 0
     assert toxicity.score_toxicity(spark, none, labels).count() == 0
+
+
+def test_links_equal_comparing_all_pairs(spark):
+    """Groups of near copies, documents around one common passage, and texts of a few words."""
+    rng, passage, rows = random.Random(8), prose(60, 120), []
+    for i in range(120):
+        words = prose(61 + i % 6, 90).split()
+        for _ in range(rng.randint(0, 9)):
+            words[rng.randrange(len(words))] = f"own{i}"
+        rows.append((i, " ".join(words)))
+    rows += [(200 + i, f"{passage} {prose(900 + i, rng.randint(5, 60))}") for i in range(60)]
+    rows += [(300 + i, prose(70 + i % 5, 3 + i % 5)) for i in range(30)]
+    sets = {i: {tuple(w[k:k + 5]) for k in range(max(len(w) - 4, 1))} for i, t in rows for w in [t.split()]}
+    home = {i: i for i in sets}
+    for a in sets:
+        for b in sets:
+            if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and home[a] != home[b]:
+                low, high = sorted((home[a], home[b]))
+                home = {i: low if h == high else h for i, h in home.items()}
+    got = near_duplicates.link_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == home
