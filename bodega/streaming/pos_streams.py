@@ -181,12 +181,15 @@ LAYOUT_VERSION = "v2"
 def _locations(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str, str]:
     """The purchase table, the job's sink and its checkpoint.
 
-    The table is named by a pattern, since a stream takes a plain path for a
-    folder only; the pattern matches a single file as well as a folder of parts.
+    A folder, partitioned or not, is named by its path.  A stream takes no
+    single file, so one is named by a pattern that matches only it.
     """
     source = table_path(data_dir, "pos_activity")
     base = stream_location(spark, f"{job}-{LAYOUT_VERSION}", source)
-    return source.replace("pos_activity.parquet", "pos_activity.[p]arquet"), f"{base}/sink", f"{base}/checkpoint"
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        source = source.replace("pos_activity.parquet", "pos_activity.[p]arquet")
+    return source, f"{base}/sink", f"{base}/checkpoint"
 
 
 def run_stream_ingest_pos_activity(spark: SparkSession, data_dir: str) -> DataFrame:

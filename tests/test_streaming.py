@@ -82,13 +82,14 @@ def test_stream_quarantine_equals_batch_quarantine(spark, landing_chunks):
     assert_same_rows(got, duck(d).execute(audits.QUARANTINE_POS_ACTIVITY_SQL).df())
 
 
-def test_jobs_read_a_table_stored_as_a_folder(spark, tmp_path):
+@pytest.mark.parametrize("partitions", [[], ["region"], ["_month"]])
+def test_jobs_read_a_table_stored_as_a_folder(spark, tmp_path, partitions):
     single = scale_dir("sf0.001")
     for name in ("dist_centers", "brand_catalog", "sales_regions"):
         os.symlink(table_path(single, name), table_path(str(tmp_path), name))
     rows = read_table(spark, single, "pos_activity")
-    spark.read.parquet(table_path(single, "pos_activity")).repartition(3).write.parquet(
-        table_path(str(tmp_path), "pos_activity"))
+    stored = spark.read.parquet(table_path(single, "pos_activity")).withColumn("_month", F.trunc("activity_date", "month"))
+    stored.repartition(3).write.partitionBy(*partitions).parquet(table_path(str(tmp_path), "pos_activity"))
     jobs = pos_streams
     assert jobs.run_stream_ingest_pos_activity(spark, str(tmp_path)).count() == rows.count()
     for job in (jobs.run_stream_pos_regional_daily, jobs.run_stream_new_outlets, jobs.run_stream_pos_quarantine):
