@@ -159,9 +159,22 @@ def test_toxicity_scores(spark):
 def test_license_notices(spark):
     rows = [(1, "Some text.\nReleased under the MIT License.\nMore."), (2, "Licensed under CC BY-NC 4.0."),
             (3, "A driving license is needed here."), (4, None), (5, ""),
-            (6, "This work is licensed under the GNU General Public License, version 3.")]
-    got = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {(r.doc_id, r.license) for r in got} == {(1, "MIT"), (2, "CC-BY-NC-4.0"), (6, "GPL-3.0")}
+            (6, "This work is licensed under the GNU General Public License, version 3."),
+            (7, "The code in this repository is released under the MIT License."),
+            (8, "/* This program is free software: you can redistribute it and/or modify\n * it under the terms of "
+             "the GNU General Public License as published by\n * the Free Software Foundation, either version 3 of "
+             "the License, or\n * (at your option) any later version. */"),
+            (9, "#!/bin/sh\n# SPDX-License-Identifier: MIT\n"), (10, f"{' ' * 30}Apache License\n{' ' * 25}"
+             "Version 2.0, January 2004\n"), (11, "This library is under the GNU Lesser General Public License v3.0."),
+            (12, "word " * 30_000 + "Released under the MIT License. " + "word " * 99 + "Licensed under CC BY 4.0.")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = licenses.scan_licenses(table.withColumn("license", F.lit("clash"))).collect()
+    assert {(r.doc_id, r.license) for r in got} == {
+        (1, "MIT"), (2, "CC-BY-NC-4.0"), (6, "GPL-3.0"), (7, "MIT"), (8, "GPL-3.0"), (9, "MIT"),
+        (10, "Apache-2.0"), (11, "LGPL-3.0"), (12, "MIT"), (12, "CC-BY-4.0")}
+    texts = dict(rows)
+    assert all(r.notice == texts[r.doc_id][r.start:r.start + r.n_chars] for r in got)
+    assert licenses.scan_licenses(table.limit(0)).count() == 0
 
 
 def test_page_text(spark):
@@ -175,6 +188,32 @@ def test_page_text(spark):
     assert got[7] == "" and got[8] == "One bold"
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ("<div class='layout has-sidebar'><article><p>Main text</article><div class=sidebar>x</div></div>", "Main text"),
+    ("<div class='sidebar-layout'><nav>x</nav><main><p>Main text</main></div>", "Main text"),
+    ("<article><p class='notice'>Note<p>Real one<p>Real two</article>", "Real one\n\nReal two"),
+    ("<article><ul><li class=ad>Buy<li>One<li>Two</ul><table><tr><td class=promo>x<td>a<tr><td>b</table></article>",
+     "One\n\nTwo\n\na\n\nb"),
+    ("<article><p>Main text</article><div class=comments><article>Me too</article></div>", "Main text"),
+    ("<article><p>a<div>b</div>c</p>d</article><p>e", "a\n\nb\n\nc\n\nd"),
+    ("<script>if (a<b) {}</script>&lt;p&gt; <b>x</b>\n\t y", "<p> x y"),
+])
+def test_ordinary_markup(html, text):
+    assert pages.article_text(pages.page_lines(html), []) == text
+
+
+def test_shared_lines_go_without_article_elements(spark):
+    menu = "".join(f"<div>Menu entry number {k}</div>" for k in range(20))
+    body = {i: f"Only page {i} says this one sentence about {prose(i, 8)}." for i in range(8)}
+    rows = [(i, f"http://c.example/{i}", f"{menu}<div>{t}</div>{menu}") for i, t in body.items()]
+    rows += [(20, "http://c.example/3?print=1", rows[3][2]), (30, "http://d.example/1", rows[0][2])]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in pages.extract_pages(table.withColumn("text", F.lit("clash")).coalesce(1)).collect()}
+    assert {i: got[i] for i in body} == body and got[20] == body[3]
+    assert body[0] in got[30]  # the only page of its site has nothing to compare
+    assert pages.extract_pages(table.limit(0)).count() == 0
+
+
 def test_pieces_round_trip(spark, docs):
     more = spark.createDataFrame([(50, "  two ▁ spaces\t\n\n😀 end "), (51, "\x00x"), (52, " ")],
                                  "doc_id long, text string")
