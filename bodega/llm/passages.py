@@ -16,11 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bodega.llm.graphs import with_texts
-from bodega.llm.tables import read_table, settled
+from bodega.llm.tables import read_table, settled, with_made_columns
 from bodega.llm.words import SHINGLE, merged, mix, runs, shingles, sliding_min, word_hashes
 
 PASSAGE_WORDS = 50
@@ -223,30 +224,30 @@ def cut_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     rest = docs.drop("cut_words", "cut_spans")
     keyed = rest.where("doc_id is not null").select("doc_id", "text")
     spans = repeated_stretches(spark, keyed).withColumnRenamed("spans", "_repeats")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema)
 
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts, counts, places = [], [], []
-            for text, found in zip(batch["text"], batch["_repeats"], strict=True):
-                cut = merged([(s["start"], s["end"]) for s in found]) if found is not None else []
-                if cut and text:
-                    _, starts, _ = word_hashes(text)
-                    raw = text.encode("utf-8", "surrogatepass")
-                    cut = [(a, min(b, len(starts))) for a, b in cut if a < len(starts)]
-                    bounds = np.append(starts, len(raw))
-                    left, at = [], 0
-                    for a, b in cut:
-                        left.append(raw[at:bounds[a]])
-                        at = bounds[b]
-                    text = b"".join([*left, raw[at:]]).decode("utf-8", "surrogatepass")
-                texts.append(text)
-                counts.append(sum(b - a for a, b in cut))
-                places.append([{"start": a, "end": b} for a, b in cut])
-            yield batch.drop(columns="_repeats").assign(text=texts, cut_words=counts, cut_spans=places)
-
-    return rest.join(spans, "doc_id", "left").mapInPandas(
-        rows, fields + ", cut_words int, cut_spans array<struct<start:int,end:int>>")
+    def without_repeats(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        texts, counts, places = [], [], []
+        for text, found in zip(batch.column("text").to_pylist(), batch.column("_repeats").to_pylist(), strict=True):
+            cut = merged([(s["start"], s["end"]) for s in found or []])
+            if cut and text:
+                _, starts, _ = word_hashes(text)
+                raw = text.encode("utf-8", "surrogatepass")
+                cut = [(a, min(b, len(starts))) for a, b in cut if a < len(starts)]
+                bounds = np.append(starts, len(raw))
+                left, at = [], 0
+                for a, b in cut:
+                    left.append(raw[at:bounds[a]])
+                    at = bounds[b]
+                text = b"".join([*left, raw[at:]]).decode("utf-8", "surrogatepass")
+            texts.append(text)
+            counts.append(sum(b - a for a, b in cut))
+            places.append([{"start": a, "end": b} for a, b in cut])
+        span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
+        return {"text": pa.array(texts, pa.string()), "cut_words": pa.array(counts, pa.int32()),
+                "cut_spans": pa.array(places, pa.list_(span))}
+
+    made = "text string, cut_words int, cut_spans array<struct<start:int,end:int>>"
+    return with_made_columns(rest.join(spans, "doc_id", "left"), made, without_repeats, unread=("_repeats",))
 
 
 def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

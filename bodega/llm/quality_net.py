@@ -9,14 +9,12 @@ that repeats itself: a monotonous chunk excites few filters.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bodega.llm.tables import held_out, read_table, training_rows
+from bodega.llm.tables import held_out, read_table, training_rows, with_made_columns
 
 CHUNK, STRIDE, WIDTH = 256, 192, 8
 EMBED, FILTERS, HIDDEN = 4, 24, 16
@@ -151,17 +149,15 @@ def score_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame,
     net = train(list(sample["text"]), sample["label"].to_numpy(np.float32)) if len(sample) else None
     rest = docs.drop("quality_score")
 
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            scores = np.ones(len(batch))
-            if net is not None:
-                texts = list(batch["text"])
-                for k in range(0, len(texts), 64):
-                    scores[k:k + 64] = net.score(texts[k:k + 64])
-            yield batch.assign(quality_score=scores)
-
-    return rest.mapInPandas(rows, ", ".join(
-        [f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema] + ["quality_score double"]))
+    def scored(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        scores = np.ones(batch.num_rows)
+        if net is not None:
+            texts = batch.column("text").to_pylist()
+            for k in range(0, len(texts), 64):
+                scores[k:k + 64] = net.score(texts[k:k + 64])
+        return {"quality_score": pa.array(scores, pa.float64())}
+
+    return with_made_columns(rest, "quality_score double", scored)
 
 
 def run_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

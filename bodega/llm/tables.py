@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bodega.session import checkpoint_root
 
@@ -30,6 +33,28 @@ def settled(spark: SparkSession, frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(place)
 
 
+def with_made_columns(frame: DataFrame, made: str, work: Callable[[pa.RecordBatch], dict[str, pa.Array]],
+                      unread: tuple[str, ...] = ()) -> DataFrame:
+    """``frame`` with the columns ``made`` (name type, ...), which ``work`` computes batch by batch.
+
+    A made column of the same name is replaced where it stands, columns in
+    ``unread`` end here, and all others pass through untouched: no value
+    changes its type on the way.
+    """
+    new = {f.name: f for f in StructType.fromDDL(made)}
+    kept = [f for f in frame.schema if f.name not in unread]
+    names = [f.name for f in kept] + [n for n in new if n not in frame.columns]
+    schema = StructType([new.get(f.name, f) for f in kept] + [f for n, f in new.items() if n not in frame.columns])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = work(batch)
+            yield pa.RecordBatch.from_arrays(
+                [done[n] if n in done else batch.column(n) for n in names], names=names)
+
+    return frame.mapInArrow(rows, schema)
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of all documents whose labels no model may learn."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(True))

@@ -238,6 +238,64 @@ def test_decontamination(spark):
     assert decontamination.find_items(table, bench.limit(0)).where("size(benchmark_items) > 0").count() == 0
 
 
+def test_items_with_replaced_words_and_without_spaces_are_found():
+    rng = random.Random(12)
+    items = [(i, prose(300 + i, rng.randint(14, 50))) for i in range(100)]
+    han = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(600))
+    index = decontamination.ItemIndex([*items, (500, han[300:340]), (501, "Is it so?"), (502, "是不是")])
+    texts, wanted = [], []
+    for i, item in items:
+        words, left = item.split(), int(0.15 * len(item))
+        for at in rng.sample(range(len(words)), len(words)):
+            if len(words[at]) <= left:
+                left -= len(words[at])
+                words[at] = "x" * len(words[at])
+        texts.append(f"{prose(600 + i, 90)} \"{' '.join(words)}\" {prose(800 + i, 90)}")
+        wanted.append(i)
+    got = index.search(texts)
+    assert np.mean([g == [i] for i, g in zip(wanted, got, strict=True)]) >= 0.9
+    assert index.search([prose(999, 3000), "This is it so? no", "his it so", "x" + han[:500], "他" + "是不是" + "我", None]) == [
+        [], [501], [], [500], [502], []]
+
+
+def test_search_equals_edit_distance_at_every_position():
+    rng = random.Random(4)
+    items = [(i, prose(20 + i % 7, 30)) for i in range(12)]
+    index, limit = decontamination.ItemIndex(items), 0.15
+    for _ in range(12):
+        item = items[rng.randrange(12)][1]
+        text = f"{prose(rng.randrange(999), 20)} {item.replace(rng.choice(SYLLABLES), 'zu', rng.randint(0, 9))} end"
+        wanted = []
+        for i, one in items:  # the plain table of edit distances, free to start anywhere
+            row = list(range(len(one) + 1))
+            best = row[-1]
+            for ch in text:
+                new = [0]
+                for j, own in enumerate(one):
+                    new.append(min(row[j] + (own != ch), row[j + 1] + 1, new[j] + 1))
+                row, best = new, min(best, new[-1])
+            if best <= int(limit * len(one)):
+                wanted.append(i)
+        assert index.search([text]) == [wanted]
+
+
+def test_pipeline_stages_keep_other_columns(spark):
+    """Nullable integers beyond 2**53, dates and arrays must come back as they were."""
+    shared = prose(2, 80)
+    table = spark.createDataFrame(
+        [(1, f"{prose(1, 90)} {shared}", 9007199254740993, [1]), (2, f"{prose(5, 90)} {shared}", None, None),
+         (3, None, 5, []), (4, "", None, [2])], "doc_id long, text string, `big no` long, more array<int>"
+    ).withColumn("day", F.lit("2024-02-29").cast("date")).withColumn("at", F.lit("2024-02-29 12:00:01").cast("timestamp"))
+    marks = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    bench = spark.createDataFrame([(7, prose(1, 40))], "item_id long, text string")
+    rest = [c for c in table.columns if c != "text"]
+    wanted = sorted(map(tuple, table.select(rest).collect()), key=str)
+    for made in (quality_net.score_quality(spark, table, marks), passages.cut_passages(spark, table),
+                 decontamination.find_items(table, bench)):
+        assert made.columns[:len(table.columns)] == table.columns
+        assert sorted(map(tuple, made.select(rest).collect()), key=str) == wanted
+
+
 def test_empty_tables(spark, docs, labels):
     none = docs.limit(0)
     assert near_duplicates.link_near_duplicates(spark, none).count() == 0
