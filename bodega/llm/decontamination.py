@@ -118,7 +118,7 @@ class ItemIndex:
         order = sorted(range(len(coded)), key=lambda k: len(coded[k]))
         while order:
             shortest = len(coded[order[0]])
-            members = [k for k in order if len(coded[k]) <= 1.1 * shortest]
+            members = [k for k in order if len(coded[k]) <= 1.25 * shortest]
             order = order[len(members):]
             trials = [coded[members[i % len(members)]] for i in range(200)]
             copies = [self._edited(t, rng) for t in trials]
