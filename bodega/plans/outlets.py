@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from bodega.functions.exprs import MONEY_SUM
 from bodega.operators import metrics
+from bodega.operators.nearest import nearest_places
 from bodega.operators.segments import add_segments
 from bodega.sources.tables import read_table
 
@@ -80,3 +81,30 @@ SELECT region, month, CAST(count(*) FILTER (WHERE c) AS BIGINT) AS active_outlet
            AS churn_rate
 FROM j GROUP BY ALL HAVING count(*) FILTER (WHERE c) > 0
 """
+
+
+def run_nearest_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest distribution center of every registered outlet, and how far it is.
+
+    Of a center listed several times the latest row counts, ties going to the
+    greater ``dc_code``.
+    """
+    centers = read_table(spark, data_dir, "dist_centers")
+    latest = (centers.groupBy("dc_id")
+              .agg(F.max_by(F.struct("latitude", "longitude"), F.struct("updated_at", "dc_code")).alias("_place"))
+              .select("dc_id", "_place.latitude", "_place.longitude"))
+    return nearest_places(read_table(spark, data_dir, "outlet_register"), "record_id", latest, "dc_id")
+
+
+NEAREST_CENTERS_SQL = """
+WITH centers AS (
+  SELECT dc_id, latitude AS lat, longitude AS lon FROM dist_centers
+  QUALIFY row_number() OVER (PARTITION BY dc_id ORDER BY updated_at DESC, dc_code DESC) = 1),
+pairs AS (
+  SELECT o.record_id, c.dc_id, 2 * 6371 * asin(sqrt(least(1, pow(sin(radians(c.lat - o.latitude) / 2), 2)
+         + cos(radians(o.latitude)) * cos(radians(c.lat)) * pow(sin(radians(c.lon - o.longitude) / 2), 2)))) AS km
+  FROM (FROM outlet_register WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND (latitude <> 0 OR longitude <> 0)) o,
+       (FROM centers WHERE lat IS NOT NULL AND lon IS NOT NULL AND (lat <> 0 OR lon <> 0)) c),
+nearest AS (SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY km, dc_id) = 1)
+SELECT o.record_id, n.dc_id, n.km AS distance_km FROM outlet_register o LEFT JOIN nearest n USING (record_id)
+"""

@@ -3,6 +3,7 @@ and restarts, compared with the batch results."""
 
 from __future__ import annotations
 
+import datetime
 import glob
 import os
 import shutil
@@ -14,8 +15,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bodega.plans import audits
-from bodega.sources.tables import read_table, table_path
-from bodega.streaming import pos_streams
+from bodega.sources.tables import SCHEMAS, read_table, table_path
+from bodega.streaming import outlet_sessions, pos_streams
 from compare import assert_same_rows, duck, scale_dir
 
 CHUNKS = 4
@@ -96,3 +97,33 @@ def test_jobs_read_a_table_stored_as_a_folder(spark, tmp_path, partitions):
         whole, parts = job(spark, single), job(spark, str(tmp_path))
         assert whole.count() > 0
         assert whole.exceptAll(parts).count() == 0 and parts.exceptAll(whole).count() == 0
+
+
+def test_outlet_sessions_equal_batch_spells_after_restarts(spark, landing_chunks):
+    got = _run_in_two_steps(spark, landing_chunks, lambda src, s, c: outlet_sessions.outlet_sessions(
+        spark, src, s, c, max_files_per_trigger=2))
+    assert_same_rows(got, duck(scale_dir("sf0.01")).execute(outlet_sessions.OUTLET_SESSIONS_SQL).df())
+
+
+def test_late_purchase_joins_two_spells(spark):
+    """Rows made up for the test: a late one closes the gap, a copy is sent twice, an old spell is final."""
+    landing, out = tempfile.mkdtemp(prefix="bodega-landing-"), tempfile.mkdtemp(prefix="bodega-stream-")
+    schema = SCHEMAS["pos_activity"]
+
+    def spells(*purchases):
+        rows = [tuple({"pos_id": p, "activity_date": datetime.date.fromisoformat(d), "ticket_value_cop": t}.get(c)
+                      for c in schema.names) for p, d, t in purchases]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        got = outlet_sessions.outlet_sessions(spark, landing, f"{out}/sink", f"{out}/checkpoint")
+        return sorted((r.pos_id, str(r.first_day)[5:], str(r.last_day)[5:], r.purchase_days, r.ticket_cop)
+                      for r in got.collect())
+
+    first = [("a", "2024-01-01", 1.5), ("a", "2024-02-20", 2.0), ("b", "2024-01-01", 4.0), (None, "2024-01-01", 1.0)]
+    assert spells(*first) == [("a", "01-01", "01-01", 1, 1.5), ("a", "02-20", "02-20", 1, 2.0),
+                              ("b", "01-01", "01-01", 1, 4.0)]
+    assert spells(("a", "2024-01-27", 1.0), ("a", "2024-02-20", 2.0)) == [
+        ("a", "01-01", "02-20", 3, 4.5), ("b", "01-01", "01-01", 1, 4.0)]
+    spells(("c", "2024-06-01", 1.0))
+    assert spells(("b", "2024-06-02", 1.0), ("a", "2024-06-02", 1.0)) == [
+        ("a", "01-01", "02-20", 3, 4.5), ("a", "06-02", "06-02", 1, 1.0), ("b", "01-01", "01-01", 1, 4.0),
+        ("b", "06-02", "06-02", 1, 1.0), ("c", "06-01", "06-01", 1, 1.0)]
