@@ -6,7 +6,9 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from bodega.operators import nearest
 from bodega.operators.nearest import nearest_places
 from bodega.plans import outlets
 from compare import assert_same_rows, duck, scale_dir
@@ -39,3 +41,14 @@ def test_all_over_the_globe(spark, spread):
     for key, *at in rows[:-2]:
         best = min(km(at, p[1:]) for p in places if p[0] not in "ab")
         assert got[key][1] == pytest.approx(best, abs=1e-4)
+
+
+def test_dense_places_are_searched_in_smaller_cubes(spark):
+    """Ever more places in one region must not mean ever more places for each row to meet."""
+    def edge(n):
+        spots = spark.range(n).select(
+            F.col("id").cast("string").alias("place"), (F.rand(1) * 4 + 3).alias("latitude"),
+            (F.rand(2) * 4 - 75).alias("longitude"))
+        return nearest._search_edges(spots)[0]
+
+    assert edge(6400) <= edge(400) / 2
