@@ -52,19 +52,34 @@ def brand_distribution(pos: DataFrame, catalog: DataFrame) -> DataFrame:
 def purchase_cube(pos: DataFrame) -> DataFrame:
     """Purchase totals for every subset of region, channel, category and month.
 
-    ``level`` names the dimensions of a row.  Rows are summed per outlet
-    before the subsets are formed, so what is multiplied by 16 is outlets, not
-    purchases.
+    ``level`` names the dimensions of a row.  Sums are formed from one row per
+    combination.  To count outlets, the combinations of each outlet meet in one
+    row, which counts once for each value of each subset, so purchases are
+    shuffled once and not once per subset.
     """
     dims = ["region", "channel", "category", "month"]
-    per_outlet = (pos.withColumn("month", F.trunc("activity_date", "month")).groupBy(*dims, "pos_id")
-                  .agg(F.count("*").alias("n"), F.sum("units_purchased").alias("u"),
-                       F.sum(F.col("ticket_value_cop").cast(MONEY_SUM)).alias("t")))
+    subsets = [[d for i, d in enumerate(dims) if mask >> i & 1] for mask in range(2 ** len(dims))]
+    rows = pos.withColumn("month", F.trunc("activity_date", "month"))
     level = F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in dims])
-    return per_outlet.cube(*dims).agg(
-        level.alias("level"), F.sum("n").alias("pos_rows"), F.count_distinct("pos_id").alias("outlets"),
-        F.sum("u").alias("units"), F.sum("t").cast("double").alias("ticket_cop")).select(
-        "level", *dims, "pos_rows", "outlets", "units", "ticket_cop")
+    sums = (rows.groupBy(*dims).agg(F.count("*").alias("n"), F.sum("units_purchased").alias("u"),
+                                    F.sum(F.col("ticket_value_cop").cast(MONEY_SUM)).alias("t"))
+            .cube(*dims).agg(level.alias("level"), F.sum("n").alias("n"), F.sum("u").alias("u"), F.sum("t").alias("t"))
+            .select("level", *dims, "n", F.lit(0).cast("long").alias("o"), "u", "t"))
+
+    def values(subset: list[str]) -> Column:
+        """The different values of ``subset`` among an outlet's combinations."""
+        kinds = dict(rows.dtypes)
+        return F.array_distinct(F.transform("_bought", lambda x: F.struct(
+            F.lit(",".join(subset)).alias("level"),
+            *[(x[d] if d in subset else F.lit(None).cast(kinds[d])).alias(d) for d in dims])))
+
+    outlets = (rows.where("pos_id is not null").groupBy("pos_id").agg(F.collect_set(F.struct(*dims)).alias("_bought"))
+               .select(F.inline(F.concat(*map(values, subsets)))).groupBy("level", *dims).agg(F.count("*").alias("o")))
+    nothing = [F.lit(None).cast(sums.schema[c].dataType).alias(c) for c in ("u", "t")]
+    return (sums.union(outlets.select("level", *dims, F.lit(0).cast("long").alias("n"), "o", *nothing))
+            .groupBy("level", *dims)
+            .agg(F.sum("n").alias("pos_rows"), F.sum("o").alias("outlets"), F.sum("u").alias("units"),
+                 F.sum("t").cast("double").alias("ticket_cop")))
 
 
 def sell_in_sell_out(sales: DataFrame, pos: DataFrame) -> DataFrame:

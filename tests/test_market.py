@@ -48,3 +48,10 @@ def test_profile_covers_every_column(spark):
     own = profile.where(F.col("table_name") == "daily_sales").collect()
     assert sorted(r["column_name"] for r in own) == sorted(sales.columns)
     assert {r["row_count"] for r in own} == {sales.count()}
+
+
+def test_purchases_are_not_multiplied_by_the_subsets_of_the_cube(spark):
+    """Only rows that are already summed per combination may be copied for each subset."""
+    plan = market.run_purchase_cube(spark, scale_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    copied = plan[plan.index("Expand"):].splitlines()[:3]
+    assert "pos_id" not in copied[0] and any("Aggregate [region" in line for line in copied[1:]), plan
