@@ -16,9 +16,12 @@ RECENCY_FREQUENCY_VALUE = ["recency_days", "purchase_days", "ticket_cop"]
 
 
 def outlet_measures(pos: DataFrame) -> DataFrame:
-    """Per outlet: days since its last purchase, days with purchases and their value; repeated rows count once."""
+    """Per outlet: days since its last purchase, days with purchases and their value; repeated rows count once.
+
+    Purchases are dealt by outlet first, so that all three steps need no other shuffle.
+    """
     value = F.sum(F.col("ticket_value_cop").cast(MONEY_SUM)).alias("_t")
-    days = pos.distinct().groupBy("pos_id", "activity_date").agg(value)
+    days = pos.repartition("pos_id").distinct().groupBy("pos_id", "activity_date").agg(value)
     latest = pos.agg(F.max("activity_date")).first()[0]
     return days.groupBy("pos_id").agg(
         F.datediff(F.lit(latest), F.max("activity_date")).cast("long").alias("recency_days"),

@@ -7,6 +7,7 @@ import pytest
 
 from bodega.operators.segments import add_segments
 from bodega.plans import outlets
+from bodega.sources.tables import read_table
 from compare import assert_same_rows, duck, scale_dir
 
 MEASURES_SQL = """
@@ -38,3 +39,9 @@ def test_few_different_rows_get_a_segment_each(spark):
     got = add_segments(rows, ["a", "b"], "id", 5).collect()
     assert len({r.segment for r in got}) == 3 and len({(r.a, r.segment) for r in got}) == 3
     assert add_segments(rows.limit(0), ["a", "b"], "id", 5).count() == 0
+
+
+def test_measures_shuffle_purchases_once(spark):
+    purchases = read_table(spark, scale_dir("odd"), "pos_activity")
+    plan = outlets.outlet_measures(purchases)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1, plan
