@@ -1,40 +1,43 @@
 """Buying spells of each outlet, kept up to date while purchases arrive.
 
 A spell is a run of purchase dates of one outlet in which each date follows the
-one before within ``MAX_PAUSE`` days.  The state of an outlet holds the daily
-totals of the spells that a row may still change, so a late purchase can extend
-a spell or join two.  Each micro-batch writes the outlet's current spells;
-once no admissible row can reach a spell any more, it is written as final and
-leaves the state.
+one before within ``MAX_PAUSE`` days.  Each micro-batch reads the spells that
+the one before left open, adds the purchases that arrived and writes the spells
+anew, so a late purchase can extend a spell or join two.  An open spell carries
+its purchases, so copies sent again are known; once no admissible row can reach
+it any more, it is written as final and not read again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from bodega.streaming.pos_streams import _batch_writer, _locations, _read_versions, _run, purchase_stream
+from bodega.streaming.pos_streams import _locations, _read_versions, _run, purchase_stream
 
 MAX_PAUSE = 28
-DAY_MS = 86_400_000
-SPELLS = "pos_id string, first_day date, last_day date, purchase_days bigint, ticket_units bigint, final boolean"
-#: Daily totals of open spells, and the rows already counted that may still be sent again.
-STATE = "days array<int>, units array<bigint>, seen array<bigint>, seen_days array<int>"
+#: ``held``: the purchases of an open spell, each with a hash of all its columns.
+SPELLS = ("pos_id string, first_day date, last_day date, purchase_days bigint, ticket_units bigint, final boolean, "
+          "held array<struct<day:int,row:bigint,units:bigint>>")
+
 
+def spells_of(rows: DataFrame, max_pause: int, oldest: int) -> DataFrame:
+    """Spells of ``rows`` (pos_id, day, row, units), where no row before day ``oldest`` will be added any more.
 
-def split_spells(days: list[int], max_pause: int) -> list[list[int]]:
-    """Sorted day numbers cut wherever a pause is longer than ``max_pause``."""
-    spells: list[list[int]] = []
-    for day in days:
-        if spells and day - spells[-1][-1] <= max_pause:
-            spells[-1].append(day)
-        else:
-            spells.append([day])
-    return spells
+    Rows are dealt by outlet first, so that no later step needs another shuffle.
+    """
+    by_day = Window.partitionBy("pos_id").orderBy("day")
+    pause = F.col("day") - F.lag("day").over(by_day)
+    spells = (rows.repartition("pos_id").distinct().withColumn("pause", pause)
+              .withColumn("spell", F.count_if(F.col("pause") > max_pause).over(by_day))
+              .groupBy("pos_id", "spell")
+              .agg(F.min("day").alias("first"), F.max("day").alias("last"),
+                   F.count_if(F.coalesce("pause", F.lit(1)) > 0).alias("purchase_days"),
+                   F.sum("units").alias("ticket_units"), F.collect_list(F.struct("day", "row", "units")).alias("held"))
+              .withColumn("final", F.col("last") + max_pause < oldest))
+    return spells.select("pos_id", F.date_from_unix_date("first").alias("first_day"),
+                         F.date_from_unix_date("last").alias("last_day"), "purchase_days", "ticket_units", "final",
+                         F.when(~F.col("final"), F.col("held")).alias("held"))
 
 
 def outlet_sessions(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
@@ -46,57 +49,39 @@ def outlet_sessions(spark: SparkSession, source_dir: str, sink: str, checkpoint:
     zero, and rows without outlet or date belong to no spell.  Rows may arrive
     up to ``lateness_days`` after the end of their date; later ones are dropped.
     """
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        days, units, seen, seen_days = state.get if state.exists else ([], [], [], [])
-        totals, known = dict(zip(days, units, strict=True)), dict(zip(seen, seen_days, strict=True))
-        if not state.hasTimedOut:
-            for batch in batches:
-                for row, day, amount in zip(batch["row"].tolist(), batch["day"].tolist(), batch["units"].tolist(),
-                                            strict=True):
-                    if row not in known:
-                        known[row] = day
-                        totals[day] = totals.get(day, 0) + amount
-        oldest = state.getCurrentWatermarkMs() // DAY_MS  # no row of an earlier day is admitted from now on
-        spells = split_spells(sorted(totals), max_pause)
-        final = [spell[-1] + max_pause < oldest for spell in spells]
-        kept = [day for spell, done in zip(spells, final, strict=True) if not done for day in spell]
-        if kept:
-            known = {row: day for row, day in known.items() if day >= oldest}
-            state.update((kept, [totals[day] for day in kept], list(known), list(known.values())))
-            state.setTimeoutTimestamp((kept[-1] + max_pause + 1) * DAY_MS + 1)
-        elif state.exists:
-            state.remove()
-        to_date = lambda day: (pd.Timestamp(0) + pd.Timedelta(days=day)).date()
-        yield pd.DataFrame({
-            "pos_id": [key[0]] * len(spells), "first_day": [to_date(s[0]) for s in spells],
-            "last_day": [to_date(s[-1]) for s in spells], "purchase_days": [len(s) for s in spells],
-            "ticket_units": [sum(totals[day] for day in s) for s in spells], "final": final})
+    def update(batch: DataFrame, batch_id: int) -> None:
+        latest = batch.agg(F.max("day")).first()[0]
+        if batch_id:
+            held = (batch.sparkSession.read.schema(SPELLS).parquet(f"{sink}/batch_id={batch_id - 1}")
+                    .where("not final").select("pos_id", F.inline("held")))
+            before = held.agg(F.max("day")).first()[0]
+            if before is not None:
+                batch = batch.where(F.col("day") >= before - lateness_days)
+                latest = before if latest is None else max(latest, before)
+            batch = held.union(batch)
+        spells_of(batch, max_pause, (latest or 0) - lateness_days).write.mode("overwrite").parquet(
+            f"{sink}/batch_id={batch_id}")
 
     arriving = purchase_stream(spark, source_dir, file_glob, max_files_per_trigger)
-    day = F.unix_date("activity_date")
     rows = (arriving.where("pos_id is not null and activity_date is not null")
-            .select("pos_id", day.alias("day"), F.xxhash64(*arriving.columns).alias("row"),
-                    F.coalesce(F.round(F.col("ticket_value_cop") * 10_000).cast("long"), F.lit(0)).alias("units"),
-                    F.timestamp_seconds(day.cast("long") * 86_400).alias("event_time"))
-            .withWatermark("event_time", f"{lateness_days + 1} days"))
-    spells = rows.groupBy("pos_id").applyInPandasWithState(
-        update, SPELLS, STATE, "update", GroupStateTimeout.EventTimeTimeout)
-    _run(spells.writeStream.outputMode("update").foreachBatch(_batch_writer(sink))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+            .select("pos_id", F.unix_date("activity_date").alias("day"), F.xxhash64(*arriving.columns).alias("row"),
+                    F.coalesce(F.round(F.col("ticket_value_cop") * 10_000).cast("long"), F.lit(0)).alias("units")))
+    _run(rows.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
     return current_sessions(spark, sink)
 
 
 def current_sessions(spark: SparkSession, sink: str) -> DataFrame:
-    """Final spells, and those of each outlet's latest micro-batch."""
-    versions = _read_versions(spark, sink, SPELLS).withColumn(
-        "latest", F.max("batch_id").over(Window.partitionBy("pos_id")))
-    return versions.where("final or batch_id = latest").select(
+    """Final spells, and those that the latest micro-batch left open."""
+    versions = _read_versions(spark, sink, SPELLS)
+    latest = versions.agg(F.max("batch_id")).first()[0]
+    return versions.where(F.col("final") | (F.col("batch_id") == F.lit(latest))).select(
         "pos_id", "first_day", "last_day", "purchase_days",
         (F.col("ticket_units") / 10_000).cast("double").alias("ticket_cop"))
 
 
 def run_stream_outlet_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    source, sink, checkpoint = _locations(spark, "outlet_sessions", data_dir)
+    source, sink, checkpoint = _locations(spark, "outlet_spells", data_dir)
     return outlet_sessions(spark, source, sink, checkpoint)
 
 

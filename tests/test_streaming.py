@@ -127,3 +127,15 @@ def test_late_purchase_joins_two_spells(spark):
     assert spells(("b", "2024-06-02", 1.0), ("a", "2024-06-02", 1.0)) == [
         ("a", "01-01", "02-20", 3, 4.5), ("a", "06-02", "06-02", 1, 1.0), ("b", "01-01", "01-01", 1, 4.0),
         ("b", "06-02", "06-02", 1, 1.0), ("c", "06-01", "06-01", 1, 1.0)]
+
+
+def test_spells_need_one_shuffle_and_no_python(spark):
+    """Purchases made up for the test; the pause of 28 days belongs to a spell, that of 29 parts two."""
+    rows = spark.createDataFrame([("a", 10, 1, 5), ("a", 10, 1, 5), ("a", 10, 2, 5), ("a", 38, 3, 1), ("a", 67, 4, 1)],
+                                 "pos_id string, day int, row long, units long")
+    got = outlet_sessions.spells_of(rows, 28, 67)
+    assert sorted((r.purchase_days, r.ticket_units, r.final, len(r.held or [])) for r in got.collect()) == [
+        (1, 1, False, 1), (2, 11, True, 0)]
+    plan = got._jdf.queryExecution().sparkPlan().toString()
+    shuffled = got._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "Python" not in plan and "Pandas" not in plan and shuffled.count("Exchange hashpartitioning") == 1
