@@ -130,7 +130,7 @@ def parse_text(records: DataFrame, schema: T.StructType) -> DataFrame:
         if isinstance(field.dataType, T.StringType):
             typed.append(raw)
             continue
-        text = F.regexp_replace(raw, r"^\s+|\s+$", "")
+        text = F.btrim(raw, F.lit(" \t\n\x0b\f\r"))
         number = isinstance(field.dataType, (T.LongType, T.DoubleType))
         missing = (text == "") | (F.lower(text) == "nan") if number else text == ""
         value = text
