@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bodega.llm.tables import read_table, settled
@@ -109,6 +109,11 @@ def single_windows(texts_with_runs: DataFrame) -> DataFrame:
     return texts_with_runs.mapInPandas(rows, f"doc_id {kind}, start int, bytes long")
 
 
+def found_twice(rows: DataFrame, hashed: str) -> DataFrame:
+    """``rows`` whose hash another row has too; they are made and shuffled once."""
+    return rows.withColumn("_n", F.count("*").over(Window.partitionBy(hashed))).where("_n > 1").drop("_n")
+
+
 def repeated_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """(doc_id, spans): half-open byte spans covered by repeated strings."""
     found = document_runs(docs)
@@ -124,16 +129,12 @@ def repeated_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
     listed = kinds.groupBy("one.doc_id").agg(
         F.collect_list(F.struct("one.first", "one.last", "one.place")).alias("runs"))
     blocks = window_blocks(docs.join(listed, "doc_id").select("doc_id", "text", "runs"))
-    twice = blocks.groupBy("common").agg(F.count("*").alias("n")).where("n > 1").select("common")
-    listed = (blocks.join(twice, "common").groupBy("doc_id")
-              .agg(F.collect_list(F.struct("first", "last")).alias("runs")))
+    listed = found_twice(blocks, "common").groupBy("doc_id").agg(
+        F.collect_list(F.struct("first", "last")).alias("runs"))
     windows = single_windows(docs.join(listed, "doc_id").select("doc_id", "text", "runs"))
-    repeats = windows.groupBy("bytes").agg(F.count("*").alias("n")).where("n > 1").select("bytes")
-    alone = windows.join(repeats, "bytes").select("doc_id", F.col("start").alias("first"),
-                                                  F.col("start").alias("last"))
-    return (again.union(alone).groupBy("doc_id", F.floor(F.col("first") / 4096).alias("part"))
-            .agg(F.collect_set(F.struct("first", "last")).alias("spans"))
-            .groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans")))
+    alone = found_twice(windows, "bytes").select("doc_id", F.col("start").alias("first"),
+                                                 F.col("start").alias("last"))
+    return again.union(alone).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 
 def strip_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:

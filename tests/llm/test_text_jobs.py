@@ -74,6 +74,11 @@ def test_repeated_bytes_equal_brute_force(spark, docs):
         assert row.kept_sha256 == hashlib.sha256(left).hexdigest()
 
 
+def test_blocks_and_windows_of_repeated_bytes_are_made_once(spark, docs):
+    found = repeated_bytes.repeated_spans(spark, settled(spark, docs.select("doc_id", "text")))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInPandas") == 2
+
+
 def test_repeated_passage_stays_in_the_first_document_only(spark, docs):
     got = {r.doc_id: r for r in passages.cut_passages(spark, docs).collect()}
     shared = prose(2, 80)
