@@ -42,6 +42,14 @@ def test_profile_counts_missing_and_distinct_values(spark):
     assert (got["x"]["min_number"], got["x"]["max_number"], got["s"]["min_number"]) == (1.0, 1.0, None)
 
 
+def test_profile_holds_the_values_of_one_column_at_a_time(spark):
+    rows = spark.createDataFrame([("a", 1.0), ("a", float("nan"))], "name string, size double")
+    profile = governance.profile_columns(rows, "t")
+    assert "Expand" not in profile._jdf.queryExecution().optimizedPlan().toString()
+    assert [r["row_count"] for r in profile.collect()] == [2, 2]
+    assert [tuple(r)[2:5] for r in governance.profile_columns(rows.limit(0), "t").collect()] == [(0, 0, 0)] * 2
+
+
 def test_profile_covers_every_column(spark):
     profile = governance.run_profile_tables(spark, scale_dir("sf0.01"))
     sales = read_table(spark, scale_dir("sf0.01"), "daily_sales")
