@@ -60,6 +60,36 @@ def test_dependencies_equal_counting_by_hand(spark):
     assert {(r.determinant, r.dependent): (r.compared_rows, r.exceptions) for r in got} == expected
 
 
+def test_only_pairs_that_may_hold_are_counted(spark, monkeypatch):
+    monkeypatch.setattr(dependencies, "FEW_ROWS", 0)
+    rng = random.Random(7)
+    rows = []
+    for i in range(3000):
+        shop = rng.randrange(60)
+        town = shop % 9 if rng.random() > 0.04 else None
+        amount = rng.randrange(10**6) if i % 5 else 0
+        rows.append((i // 2, shop, town, f"{town}!", rng.choice("abcd"), amount, i // 2 % 7))
+    names = ["ticket", "shop", "town", "sign", "noise", "amount", "till"]
+    table = spark.createDataFrame(rows + rows[:200], "ticket long, shop long, town long, sign string, noise string, "
+                                                     "amount long, till long").repartition(5)
+    expected = {}
+    for i, j in itertools.permutations(range(len(names)), 2):
+        groups = {}
+        for r in set(rows):
+            groups.setdefault(r[i], []).append(r[j])
+        kept = [g for g in groups.values() if len(g) > 1]
+        compared, exceptions = sum(map(len, kept)), sum(len(g) - max(Counter(g).values()) for g in kept)
+        if exceptions <= 0.1 * compared:
+            expected[names[i], names[j]] = (compared, exceptions)
+    assert set(expected) == {("ticket", "till"), ("shop", "town"), ("shop", "sign"), ("town", "sign"), ("sign", "town")}
+    distinct = dependencies.distinct_rows(table)
+    assert sorted(map(tuple, distinct.collect()), key=str) == sorted(set(rows), key=str)
+    possible = {(names[x], names[y]) for x, y in dependencies.possible_dependencies(distinct, 0.1)}
+    assert possible == set(expected)
+    got = dependencies.column_dependencies(table, "t").collect()
+    assert {(r.determinant, r.dependent): (r.compared_rows, r.exceptions) for r in got} == expected
+
+
 def test_brand_nearly_determines_category(spark):
     purchases = read_table(spark, scale_dir("sf0.01"), "pos_activity").select("brand", "category", "pos_id", "received_at")
     found = {(r.determinant, r.dependent): r.exception_share
